@@ -31,9 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     other executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
