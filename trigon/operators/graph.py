@@ -123,19 +123,23 @@ def with_degrees(edges: DataFrame, degrees: DataFrame | None = None) -> DataFram
     return edges.join(du, "u").join(dv, "v")
 
 
-def oriented_edges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """``(src, dst)``: each edge pointed from its lower- to its higher-ranked end.
+def oriented_edges(
+    edges: DataFrame, degrees: DataFrame | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(src, dst, *carry)``: each edge pointed from its lower- to its higher-ranked end.
 
     Vertices rank by ``(degree, id)``. A vertex then points to at most
     ``sqrt(2m)`` others for ``m`` edges, because every vertex it points to has
     at least its degree; this caps the work of wedge enumeration at
-    ``O(m ** 1.5)`` even on graphs with huge hubs.
+    ``O(m ** 1.5)`` even on graphs with huge hubs. Columns named in ``carry``
+    are edge attributes passed through unchanged.
     """
-    e = with_degrees(edges, degrees)
+    e = with_degrees(edges.select("u", "v", *carry), degrees)
     low_first = F.col("du") <= F.col("dv")  # ties go to the smaller id, which is u
     return e.select(
         F.when(low_first, F.col("u")).otherwise(F.col("v")).alias("src"),
         F.when(low_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
+        *carry,
     )
 
 

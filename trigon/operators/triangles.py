@@ -65,6 +65,20 @@ def closed_wedges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFra
     return wedges(edges, DEGREE, degrees).join(edges, ["u", "v"], "left_semi")
 
 
+def closed_wedges_with(edges: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
+    """Each triangle once, with an attribute of each of its three edges.
+
+    Returns ``(apex, u, v, {a}_l, {a}_r, {a}_c)`` for every ``a`` in
+    ``attrs``: ``_l`` belongs to edge apex-u, ``_r`` to apex-v and ``_c`` to
+    the closing edge u-v. The attributes ride along the orientation and the
+    wedge join, so no triangle has to be joined back to its edges.
+    """
+    items = oriented_edges(edges, None, attrs).withColumnRenamed("src", "apex").withColumnRenamed("dst", "nbr")
+    w = pairs_within_groups(items, "apex", "nbr", carry=attrs)
+    closing = edges.select("u", "v", *[F.col(a).alias(f"{a}_c") for a in attrs])
+    return w.join(closing, ["u", "v"])
+
+
 def triangle_count(edges: DataFrame) -> DataFrame:
     """One row ``(n_triangles)``; 0 for an empty or triangle-free graph."""
     return closed_wedges(edges).agg(F.count(F.lit(1)).alias("n_triangles"))
