@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) if it does not exist yet."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a complete Spark write."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
