@@ -97,3 +97,30 @@ def test_triangle_job_resumes_after_stop_and_ignores_partial_stage(spark, tmp_pa
     assert resumed == fresh
     assert fresh["triangle_count"] == (1, 2)
     assert fresh["out_degree"] == (4, 6)
+
+
+def test_lazy_stages_agree_for_every_order_and_mode(spark):
+    from trigon.operators import graph as g
+
+    table = spark.createDataFrame(
+        [(1, 2, 0), (2, 1, 0), (1, 3, 0), (3, 1, 0), (2, 3, 0), (3, 2, 0), (2, 4, 0), (3, 4, 0)],
+        "a bigint, b bigint, x int",
+    )
+    arcs = g.as_arcs(table, "a", "b")
+    counts = {
+        (mode, order): tj.triangle_stages(arcs, mode, order)["triangle_count"].first()[0]
+        for mode in ("any", "mutual")
+        for order in ("degree", "id", "none")
+    }
+    assert {k: v for k, v in counts.items() if k[0] == "any"} == {("any", o): 2 for o in ("degree", "id", "none")}
+    assert {k: v for k, v in counts.items() if k[0] == "mutual"} == {("mutual", o): 1 for o in ("degree", "id", "none")}
+
+
+def test_stages_written_as_tab_separated_text(spark, tmp_path):
+    arcs = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 3)], "src bigint, dst bigint")
+    out = str(tmp_path / "stages")
+    tj.write_stages(tj.triangle_stages(arcs), out, fmt="tsv")
+    back = spark.read.option("sep", "\t").option("header", "true").csv(f"{out}/out_degree")
+    assert sorted((int(r.id), int(r.out_degree)) for r in back.collect()) == [(1, 1), (2, 1), (3, 2)]
+    with pytest.raises(Exception):
+        tj.write_stages(tj.triangle_stages(arcs), out, fmt="tsv")

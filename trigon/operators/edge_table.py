@@ -61,15 +61,10 @@ def committed_merges(spark: SparkSession, table_dir: str) -> list[str]:
 
 def read_partials(spark: SparkSession, table_dir: str) -> DataFrame:
     """All partial rows of committed merges, or none."""
-    frames = [
-        spark.read.schema(PARTIAL_SCHEMA).parquet(folder) for folder in committed_merges(spark, table_dir)
-    ]
-    if not frames:
+    folders = committed_merges(spark, table_dir)
+    if not folders:
         return spark.createDataFrame([], PARTIAL_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(*folders)
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ ANY = "any"
 MUTUAL = "mutual"
 
 
+def as_arcs(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(src, dst)`` from two columns of any table, e.g. consecutive items of an order."""
+    return df.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+
+
 def valid_arcs(arcs: DataFrame) -> DataFrame:
     """``(src, dst)`` of the arcs whose two endpoints are present."""
     return arcs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")

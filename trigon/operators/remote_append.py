@@ -12,6 +12,8 @@ Layout under the append root:
 * ``ledger/run-*/``: the requests a run is about to append, written and
   committed before the run's lines.
 * ``rejected/run-*/``: rejected requests with a reason, each stored once.
+* ``decisions/run-*/``: every request of a run with its decision, the input
+  of that run's other writes.
 
 A request counts as appended only when both its ledger folder and its run's
 lines folder are committed. If a run stops between the two writes its lines
@@ -43,6 +45,7 @@ REJECTED_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+DECISIONS_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("reason", T.StringType())])
 UNKNOWN_TARGET, INACTIVE_TARGET = "unknown_target", "inactive_target"
 
 
@@ -128,8 +131,11 @@ def append_requests(spark: SparkSession, requests: DataFrame, targets: DataFrame
     point: requests already appended are skipped and rejections already
     stored are not stored again.
     """
-    decided = decide(requests, targets)
     run = f"run-{uuid.uuid4().hex[:12]}"
+    # One row per request, stored once so both outputs read it instead of
+    # aggregating the raw requests twice.
+    decide(requests, targets).write.mode("errorifexists").parquet(f"{root}/decisions/{run}")
+    decided = spark.read.schema(DECISIONS_SCHEMA).parquet(f"{root}/decisions/{run}")
 
     rejected = decided.where(F.col("reason").isNotNull()).select("request_id", "target_id", "reason")
     rejected.join(stored_rejections(spark, root), "request_id", "left_anti").write.mode("errorifexists").parquet(

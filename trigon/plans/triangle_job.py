@@ -55,20 +55,56 @@ def _summaries() -> dict[str, Callable[[DataFrame], DataFrame]]:
     }
 
 
-def _stage_frames(spark: SparkSession, arcs: DataFrame, read_stage: Callable[[str], DataFrame]):
-    """How each stage is computed; stages 3 and 4 read their inputs from storage."""
+def _closing_total(virtual: DataFrame, order: str) -> DataFrame:
+    """Triangles from virtual edges: each closes once per wedge, or three times without ordering."""
+    closing = F.coalesce(F.sum(F.when(F.col("is_edge"), F.col("n_wedges"))), F.lit(0))
+    if order == t.NONE:
+        closing = F.expr("coalesce(sum(CASE WHEN is_edge THEN n_wedges END), 0) div 3")
+    return virtual.agg(closing.cast("bigint").alias("n_triangles"))
+
+
+def _stage_frames(
+    arcs: DataFrame, read_stage: Callable[[str], DataFrame], mode: str = g.ANY, order: str = t.DEGREE
+):
+    """How each stage is computed from the stages before it."""
     return {
         "out_degree": lambda: g.out_degree(arcs),
-        "undirected_edges": lambda: g.undirected_edges(arcs),
-        "virtual_edges": lambda: t.virtual_edges(read_stage("undirected_edges"), t.DEGREE),
-        "triangle_count": lambda: read_stage("virtual_edges").agg(
-            F.coalesce(F.sum(F.when(F.col("is_edge"), F.col("n_wedges"))), F.lit(0))
-            .cast("bigint")
-            .alias("n_triangles")
-        ),
+        "undirected_edges": lambda: g.undirected_edges(arcs, mode),
+        "virtual_edges": lambda: t.virtual_edges(read_stage("undirected_edges"), order),
+        "triangle_count": lambda: _closing_total(read_stage("virtual_edges"), order),
     }
 
 
+def triangle_stages(arcs: DataFrame, mode: str = g.ANY, order: str = t.DEGREE) -> dict[str, DataFrame]:
+    """The four stages as lazy DataFrames, without storing anything.
+
+    ``mode`` chooses the undirected graph (``"any"`` or ``"mutual"``) and
+    ``order`` the wedges of the virtual edges; the triangle count is the same
+    for every order. The caller may persist ``undirected_edges``, which feeds
+    the later stages.
+    """
+    frames: dict[str, DataFrame] = {}
+    build = _stage_frames(g.valid_arcs(arcs), frames.__getitem__, mode, order)
+    for stage in STAGES:
+        frames[stage] = build[stage]()
+    return frames
+
+
+def write_stages(frames: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
+    """Store each stage frame as ``path/<stage>``: Parquet, or ``"tsv"`` for tab-separated text with a header.
+
+    Every folder must be new; an existing one is refused.
+    """
+    for stage in STAGES:
+        writer = frames[stage].write.mode("errorifexists")
+        if fmt == "parquet":
+            writer.parquet(f"{path}/{stage}")
+        elif fmt == "tsv":
+            writer.option("sep", "\t").option("header", "true").csv(f"{path}/{stage}")
+        else:
+            raise ValueError(f"fmt must be 'parquet' or 'tsv', not {fmt!r}")
+
+
 def completed_attempt(spark: SparkSession, job_dir: str, stage: str) -> str | None:
     """The committed attempt folder of ``stage``, or None if it never finished."""
     done = storage.committed_subfolders(spark, f"{job_dir}/{stage}")
@@ -81,11 +117,14 @@ def run_triangle_stages(
     job_dir: str,
     resume: bool = False,
     until: str | None = None,
+    mode: str = g.ANY,
+    order: str = t.DEGREE,
 ) -> DataFrame:
-    """Run the stages on ``arcs (src, dst)`` and return ``(stage, n_rows, total)``.
+    """Run the stages on ``arcs (src, dst)``, store each, and return ``(stage, n_rows, total)``.
 
     ``until`` stops after the named stage, leaving later stages for a later
     call with ``resume=True``. Rows with a null endpoint are dropped.
+    ``mode`` and ``order`` are as in :func:`triangle_stages`.
     """
     if until is not None and until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}")
@@ -95,7 +134,7 @@ def run_triangle_stages(
     def read_stage(name: str) -> DataFrame:
         return spark.read.parquet(stored[name])
 
-    frames = _stage_frames(spark, arcs, read_stage)
+    frames = _stage_frames(arcs, read_stage, mode, order)
     for stage in STAGES:
         stage_dir = f"{job_dir}/{stage}"
         done = completed_attempt(spark, job_dir, stage)

@@ -67,13 +67,20 @@ def run_hourly_counts(arcs: DataFrame, store_dir: str, checkpoint_dir: str, allo
         if batch_id in committed_batches(spark, f"{store_dir}/emitted"):
             return
         partials = read_batches(spark, f"{store_dir}/partials", PARTIALS)
-        clock_now = partials.agg(F.max("max_loaded_at")).first()[0]
+        clock_now = partials.where(F.col("window_start").isNull()).agg(F.max("max_loaded_at")).first()[0]
         emitted = read_batches(spark, f"{store_dir}/emitted", WINDOWS).select("window_start")
+        # Rows arrive in load order, so windows become final in time order: only
+        # windows after the last emitted one can be new, and the Parquet scan
+        # skips files whose windows all lie before it.
+        last = emitted.agg(F.max("window_start")).first()[0]
+        open_windows = F.col("window_start").isNotNull()
+        if last is not None:
+            open_windows = open_windows & (F.col("window_start") > F.lit(last))
         if clock_now is None:
             final = partials.limit(0)
         else:
             final = partials.where(
-                F.col("window_start").isNotNull()
+                open_windows
                 & (F.unix_micros("window_start") + MICROS_PER_HOUR + lateness < F.unix_micros(F.lit(clock_now)))
             )
         windows = final.groupBy("window_start").agg(
