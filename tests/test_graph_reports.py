@@ -38,6 +38,7 @@ REPORTS = [
     ("reciprocity", gr.RECIPROCITY_SQL),
     ("vertex_reciprocity", gr.VERTEX_RECIPROCITY_SQL),
     ("graph_summary", gr.GRAPH_SUMMARY_SQL),
+    ("clustering_by_degree", gr.CLUSTERING_BY_DEGREE_SQL),
 ]
 
 

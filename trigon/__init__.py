@@ -2,7 +2,7 @@
 
 The package turns raw link tables and edge-list text into simple undirected
 graphs, counts and lists triangles with degree ordering, and runs the
-text-dataset jobs (scan, sort, append) that surround a graph pipeline.
+text-dataset jobs (scan, sort, append) that surround a graph job.
 
 Layout:
 

@@ -596,3 +596,24 @@ SELECT
   CAST((SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM arcs
         WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src)) AS BIGINT) AS max_out_degree
 """
+
+
+def clustering_by_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean local clustering of the vertices of each degree (2 or more).
+
+    How clustering falls as degree grows tells hierarchical, hub-and-spoke
+    graphs from ones whose triangles are spread evenly.
+    """
+    vt = t.vertex_triangles(_edges(spark, tables_dir)).where(F.col("degree") >= 2)
+    coeff = 2.0 * F.col("n_triangles") / (F.col("degree") * (F.col("degree") - 1))
+    return vt.groupBy("degree").agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.avg(coeff).alias("avg_clustering"),
+    )
+
+
+CLUSTERING_BY_DEGREE_SQL = f"""
+WITH {VERTEX_TRIANGLES_CTE}
+SELECT degree, count(*) AS n_vertices, avg(2.0 * n_triangles / (degree * (degree - 1))) AS avg_clustering
+FROM vt WHERE degree >= 2 GROUP BY degree
+"""
