@@ -69,7 +69,8 @@ def edge_directions(arcs: DataFrame) -> DataFrame:
     one runs back. Self loops are dropped.
     """
     a = valid_arcs(arcs).where(F.col("src") != F.col("dst"))
-    return a.groupBy(*_pair_columns()).agg(
+    pairs = a.select(*_pair_columns(), "src", "dst").where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    return pairs.groupBy("u", "v").agg(
         F.bool_or(F.col("src") < F.col("dst")).alias("has_uv"),
         F.bool_or(F.col("src") > F.col("dst")).alias("has_vu"),
     )
@@ -84,7 +85,10 @@ def undirected_edges(arcs: DataFrame, mode: str = ANY) -> DataFrame:
     """
     if mode == ANY:
         a = valid_arcs(arcs).where(F.col("src") != F.col("dst"))
-        return a.select(*_pair_columns()).distinct()
+        # Stating that both ends are present lets every use of the edges (degree
+        # counts, joins that would infer it) share one scan and one shuffle.
+        pairs = a.select(*_pair_columns()).where(F.col("u").isNotNull() & F.col("v").isNotNull())
+        return pairs.distinct()
     if mode == MUTUAL:
         return (
             edge_directions(arcs)

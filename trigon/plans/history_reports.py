@@ -61,9 +61,10 @@ FROM a GROUP BY day
 def first_sightings(arcs: DataFrame) -> DataFrame:
     """``(u, v, first_seen_at)``: each edge with its earliest non-null ``seen_at``."""
     a = arcs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    return a.groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).agg(
-        F.min("seen_at").alias("first_seen_at")
-    )
+    pairs = a.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), "seen_at")
+    # Both ends are present; saying so keeps every use of these edges on one shared shuffle.
+    pairs = pairs.where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    return pairs.groupBy("u", "v").agg(F.min("seen_at").alias("first_seen_at"))
 
 
 def _with_running_total(per_day: DataFrame, count: str, total: str) -> DataFrame:
