@@ -65,6 +65,21 @@ def test_edge_table_merge_is_idempotent_and_split_free(spark, tmp_path):
     assert t[(1, 3)] == (naive(ts(7)), naive(ts(7)), 1, False, True)
 
 
+def test_compaction_keeps_the_table_and_later_merges_skip_applied_batches(spark, tmp_path):
+    arcs = arcs_frame(spark, ARC_ROWS)
+    plain = str(tmp_path / "plain")
+    et.merge_batches(spark, arcs, plain)
+    table = str(tmp_path / "compacted")
+    et.merge_batches(spark, arcs.where(F.col("batch_id") == 1), table)
+    et.compact(spark, table)
+    assert et.merge_batches(spark, arcs.where(F.col("batch_id") <= 2), table) == 1
+    et.compact(spark, table)
+    assert et.merge_batches(spark, arcs, table) == 1
+    assert len(et.committed_merges(spark, table)) == 1
+    assert _table(spark, table) == _table(spark, plain)
+    assert et.merge_batches(spark, arcs, table) == 0
+
+
 def _requests(spark):
     rows = [
         (1, 10, "a", "x", 1, ts(0), ts(0.1)),

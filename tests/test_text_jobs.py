@@ -124,3 +124,16 @@ def test_stages_written_as_tab_separated_text(spark, tmp_path):
     assert sorted((int(r.id), int(r.out_degree)) for r in back.collect()) == [(1, 1), (2, 1), (3, 2)]
     with pytest.raises(Exception):
         tj.write_stages(tj.triangle_stages(arcs), out, fmt="tsv")
+
+
+def test_read_lines_keeps_relative_names_and_raw_lines(spark, tmp_path):
+    from trigon.sources.text_files import read_lines
+
+    root = tmp_path / "notes"
+    (root / "a b" / "c+d").mkdir(parents=True)
+    (root / "a b" / "c+d" / "x%1.txt").write_bytes("one\r\n\ntwo\n".encode())
+    (root / "top.txt").write_bytes("é\n中 文".encode())  # no final line feed
+    got = sorted((r.file_name, r.value) for r in read_lines(spark, str(root)).collect())
+    assert got == sorted(
+        [("a b/c+d/x%1.txt", "one\r"), ("a b/c+d/x%1.txt", ""), ("a b/c+d/x%1.txt", "two"), ("top.txt", "é"), ("top.txt", "中 文")]
+    )

@@ -6,14 +6,18 @@ by min, max, sum and or, so the table is the aggregation of the partials of
 every applied batch, in any order and any split into merges.
 
 Layout under the table folder: ``merge-*/`` holds the partials of one merge,
-with their ``batch_id``. A merge counts once its folder holds Spark's
-``_SUCCESS`` marker;
-a batch already present in a committed merge is skipped, so applying a batch
-twice changes nothing. Interrupted merges are never read.
+with their ``batch_id``; ``base-*/`` holds a compaction: the folded rows of
+every merge it covers, the batches they applied, and the names of the merges
+it covers. A folder counts once it holds Spark's ``_SUCCESS`` marker. The
+table is the newest committed base plus the committed merges it does not
+cover, so compaction never rewrites or removes a merge, and a batch already
+applied is skipped, so applying a batch twice changes nothing. Interrupted
+writes are never read.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +59,54 @@ def batch_partials(arcs: DataFrame, batch: str = "batch_id") -> DataFrame:
     )
 
 
+BASE_SCHEMA = T.StructType([*PARTIAL_SCHEMA.fields, T.StructField("covers", T.StringType())])
+
+
+def _layout(spark: SparkSession, table_dir: str) -> tuple[str | None, list[str]]:
+    """The newest committed base and the committed merges it does not cover."""
+    names = [p.rsplit("/", 1)[-1] for p in storage.committed_subfolders(spark, table_dir)]
+    bases = sorted(n for n in names if n.startswith("base-"))
+    merges = [n for n in names if n.startswith("merge-")]
+    if not bases:
+        return None, [f"{table_dir}/{n}" for n in merges]
+    base = f"{table_dir}/{bases[-1]}"
+    # One row per merge ever folded: table metadata, not data.
+    covered = {r.covers for r in spark.read.schema(BASE_SCHEMA).parquet(base).where(F.col("covers").isNotNull()).collect()}
+    return base, [f"{table_dir}/{n}" for n in merges if n not in covered]
+
+
 def committed_merges(spark: SparkSession, table_dir: str) -> list[str]:
-    return storage.committed_subfolders(spark, table_dir)
+    """Committed merge folders not yet folded into a base."""
+    return _layout(spark, table_dir)[1]
+
+
+def _partials_and_batches(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    base, merges = _layout(spark, table_dir)
+    parts, batches = [], []
+    if base is not None:
+        rows = spark.read.schema(BASE_SCHEMA).parquet(base)
+        parts.append(rows.where(F.col("u").isNotNull()).select(*PARTIAL_SCHEMA.fieldNames()))
+        batches.append(rows.where(F.col("u").isNull() & F.col("batch_id").isNotNull()).select("batch_id"))
+    if merges:
+        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(*merges)
+        parts.append(partials)
+        batches.append(partials.select("batch_id"))
+    if not parts:
+        empty = spark.createDataFrame([], PARTIAL_SCHEMA)
+        return empty, empty.select("batch_id")
+    out_parts, out_batches = parts[0], batches[0]
+    for p, b in zip(parts[1:], batches[1:]):
+        out_parts, out_batches = out_parts.unionByName(p), out_batches.unionByName(b)
+    return out_parts, out_batches.distinct()
 
 
 def read_partials(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All partial rows of committed merges, or none."""
-    folders = committed_merges(spark, table_dir)
-    if not folders:
-        return spark.createDataFrame([], PARTIAL_SCHEMA)
-    return spark.read.schema(PARTIAL_SCHEMA).parquet(*folders)
+    """The table's partial rows: the newest base's folded rows and later merges."""
+    return _partials_and_batches(spark, table_dir)[0]
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_partials(spark, table_dir).select("batch_id").distinct()
+    return _partials_and_batches(spark, table_dir)[1]
 
 
 def merge_batches(spark: SparkSession, arcs: DataFrame, table_dir: str) -> int:
@@ -79,6 +117,35 @@ def merge_batches(spark: SparkSession, arcs: DataFrame, table_dir: str) -> int:
     return spark.read.schema(PARTIAL_SCHEMA).parquet(folder).select("batch_id").distinct().count()
 
 
+def compact(spark: SparkSession, table_dir: str) -> str:
+    """Fold the newest base and every later merge into a new base; return its folder.
+
+    Reads afterwards scan one folded row per edge instead of one row per edge
+    and batch. Merges and older bases stay where they are.
+    """
+    base, merges = _layout(spark, table_dir)
+    folded = read_edge_table(spark, table_dir).select(
+        *[F.col(c) for c in ["u", "v", "first_seen_at", "last_seen_at", "n_obs", "has_uv", "has_vu"]],
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(None).cast("string").alias("covers"),
+    )
+    batches = applied_batches(spark, table_dir).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PARTIAL_SCHEMA.fields if f.name != "batch_id"],
+        "batch_id",
+        F.lit(None).cast("string").alias("covers"),
+    )
+    covered = [m.rsplit("/", 1)[-1] for m in merges]
+    if base is not None:
+        prior = spark.read.schema(BASE_SCHEMA).parquet(base).where(F.col("covers").isNotNull())
+        covered += [r.covers for r in prior.select("covers").collect()]
+    covers = spark.createDataFrame([(c,) for c in sorted(set(covered))], "covers string").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PARTIAL_SCHEMA.fields], "covers"
+    )
+    target = f"{table_dir}/base-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    folded.unionByName(batches).unionByName(covers).write.mode("errorifexists").parquet(target)
+    return target
+
+
 def read_edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(u, v, first_seen_at, last_seen_at, n_obs, has_uv, has_vu)``: the table as of now."""
     return read_partials(spark, table_dir).groupBy("u", "v").agg(
