@@ -51,11 +51,14 @@ def _edges(spark: SparkSession, tables_dir: str, mode: str = g.ANY) -> DataFrame
     return g.undirected_edges(read_arcs(spark, tables_dir), mode)
 
 
-def _ranked(df: DataFrame, order: list, limit: int | None = None) -> DataFrame:
-    """Sort by ``order``, keep ``limit`` rows, and number them from 1."""
-    if limit is not None:
-        df = df.orderBy(*order).limit(limit)
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+def _ranked(df: DataFrame, order: list, limit: int) -> DataFrame:
+    """Sort by ``order``, keep ``limit`` rows, and number them from 1.
+
+    The numbering window has no partitioning, which is safe only because it
+    sees at most ``limit`` rows.
+    """
+    top = df.orderBy(*order).limit(limit)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 # -- degrees ------------------------------------------------------------------
