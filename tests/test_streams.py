@@ -100,3 +100,51 @@ def test_batch_outputs_are_written_once_and_partial_ones_ignored(spark, tmp_path
     rows = common.read_batches(spark, folder, ls.OUT_DEGREE_UPDATES).collect()
     assert [tuple(r) for r in rows] == [(1, 1)]
     assert sorted(common.committed_batches(spark, folder)) == [3]
+
+
+def test_append_stream_appends_each_accepted_request_once(spark, tmp_path):
+    from trigon.sources.tables import APPEND_REQUESTS_SCHEMA, TARGETS_SCHEMA
+    from trigon.streaming import record_streams as rs
+
+    waves = [
+        [(1, 10, "a", "x", 1, at(0), at(0.1)), (2, 11, "a", None, 1, at(0), at(0.2)), (3, 99, "b", "u", 1, at(0), at(0.3))],
+        # A retry of 1 and a repeated delivery of 2 arrive in a later wave.
+        [(1, 10, "a", "x", 2, at(1), at(1.1)), (2, 11, "a", None, 1, at(0), at(0.2)), (4, 12, "c", "i\nj", 1, at(2), at(2.1))],
+        [(5, 10, "c", "two\nlines", 1, at(3), at(3.1))],
+    ]
+    targets = spark.createDataFrame(
+        [(10, "dn-1", "/a", None, at(-9), True), (11, "dn-2", "/b", "ops", at(-9), True), (12, "dn-3", "/c", None, at(-9), False)],
+        TARGETS_SCHEMA,
+    )
+    src, store, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    stream = spark.readStream.schema(APPEND_REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true"
+    )
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, APPEND_REQUESTS_SCHEMA).coalesce(1).write.parquet(f"{src}/wave-{i}")
+        rs.run_append_stream(stream.parquet(src), targets, store, ckpt)
+    accepted = sorted((r.request_id, r.target_id, r.value) for r in rs.read_accepted(spark, store).collect())
+    assert accepted == [(1, 10, "x"), (2, 11, None), (5, 10, "two\nlines")]
+    lines = sorted((r.target_id, r.value) for r in rs.target_lines(spark, store).collect())
+    assert lines == [(10, "lines"), (10, "two"), (10, "x"), (11, "")]
+    rejected = sorted((r.request_id, r.reason) for r in rs.rejected_requests(spark, store).collect())
+    assert rejected == [(3, "unknown_target"), (4, "inactive_target")]
+
+
+def test_edge_file_ingest_numbers_lines_and_quarantines(spark, tmp_path):
+    from trigon.streaming import record_streams as rs
+
+    watch, store, ckpt = tmp_path / "watch", str(tmp_path / "store"), str(tmp_path / "ckpt")
+    (watch / "day1").mkdir(parents=True)
+    (watch / "day1" / "a.txt").write_bytes(b"# src dst\r\n1 2\r\n\r\n3\t4 5\r\n")
+    rs.run_edge_file_ingest(spark, str(watch), store, ckpt)
+    (watch / "day2").mkdir()
+    (watch / "day2" / "b.txt").write_bytes("  x   007\n\nlone\n9 9".encode())
+    rs.run_edge_file_ingest(spark, str(watch), store, ckpt)
+    rs.run_edge_file_ingest(spark, str(watch), store, ckpt)
+    arcs = sorted(tuple(r) for r in rs.read_ingested_arcs(spark, store).collect())
+    assert arcs == [("day1/a.txt", 2, "1", "2"), ("day2/b.txt", 1, "x", "007"), ("day2/b.txt", 4, "9", "9")]
+    quarantine = sorted(
+        (r.file_name, r.line_no, r.reason) for r in spark.read.parquet(f"{store}/quarantine/*").collect()
+    )
+    assert quarantine == [("day1/a.txt", 4, "token_count_3"), ("day2/b.txt", 3, "token_count_1")]
