@@ -178,3 +178,34 @@ SELECT CAST((ab AND ba)::INT + (bc AND cb)::INT + (ac AND ca)::INT AS INTEGER) A
        (ab AND bc AND ca) OR (ac AND cb AND ba) AS has_cycle, count(*) AS n_triangles
 FROM f GROUP BY 1, 2
 """
+
+
+def triangles_closed_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles by the load batch that closed them, with a running total.
+
+    An edge arrives with the first load batch holding one of its rows; a
+    triangle closes with the latest of its three edges' batches. This tells
+    which loads add the most structure to the graph.
+    """
+    arcs = read_arcs(spark, tables_dir)
+    a = arcs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    pairs = a.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), "batch_id")
+    pairs = pairs.where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    edges = pairs.groupBy("u", "v").agg(F.min("batch_id").alias("first_batch"))
+    tri = t.closed_wedges_with(edges, ("first_batch",))
+    closing = F.greatest("first_batch_l", "first_batch_r", "first_batch_c")
+    per_batch = tri.groupBy(closing.alias("batch_id")).agg(F.count(F.lit(1)).alias("n_closed"))
+    # One row per load batch that closed a triangle: a small, bounded window.
+    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.withColumn("n_triangles_to_date", F.sum("n_closed").over(running))
+
+
+TRIANGLES_CLOSED_BY_BATCH_SQL = """
+WITH e AS (
+  SELECT least(src, dst) AS u, greatest(src, dst) AS v, min(batch_id) AS b FROM arcs
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst GROUP BY 1, 2),
+tri AS (SELECT greatest(x.b, y.b, z.b) AS batch_id
+        FROM e x JOIN e y ON x.v = y.u JOIN e z ON z.u = x.u AND z.v = y.v),
+c AS (SELECT batch_id, count(*) AS n_closed FROM tri GROUP BY 1)
+SELECT batch_id, n_closed, CAST(sum(n_closed) OVER (ORDER BY batch_id) AS BIGINT) AS n_triangles_to_date FROM c
+"""
