@@ -8,8 +8,12 @@ exceed any single executor. Here each group of ``n`` items is split into
 row is sent to every ``(its block, b)`` cell and the right copy to every
 ``(b, its block)`` cell, so the cell ``(i, j)`` sees exactly the items of
 blocks ``i`` and ``j``. Every unordered pair meets in exactly one cell, and
-no cell holds more than about ``block_size`` rows per side. Groups with at
-most ``block_size`` items keep ``k = 1`` and are not copied at all.
+no cell holds more than about ``block_size`` rows per side.
+
+Groups with at most ``block_size`` items, nearly all of them in practice, take
+a cheaper path: their items are collected into one sorted array, bounded by
+the block size, and each item is paired with the items after it. That yields
+exactly the pairs, with no candidates to filter and no second shuffle.
 """
 
 from __future__ import annotations
@@ -36,21 +40,46 @@ def pairs_within_groups(
     ``carry`` travel with their item and come out suffixed ``_l`` and ``_r``.
     """
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = (
-        items.select(group, item, *carry)
-        .join(sizes, group)
-        .withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_size)).cast("int"))
+    tagged = items.select(group, item, *carry).join(sizes, group)
+    small = _pairs_of_small_groups(tagged.where(F.col("_n") <= block_size), group, item, left, right, carry)
+    large = _pairs_of_large_groups(tagged.where(F.col("_n") > block_size), group, item, left, right, block_size, carry)
+    return small.unionByName(large)
+
+
+def _pairs_of_small_groups(
+    tagged: DataFrame, group: str, item: str, left: str, right: str, carry: tuple[str, ...]
+) -> DataFrame:
+    # At most block_size items per group, so the collected array is bounded.
+    members = tagged.groupBy(group).agg(F.array_sort(F.collect_list(F.struct(item, *carry))).alias("_m"))
+    later = F.slice("_m", F.col("_i") + 2, F.greatest(F.size("_m") - F.col("_i") - 1, F.lit(0)))
+    pairs = members.select(group, F.posexplode("_m").alias("_i", "_x"), "_m").select(
+        group, "_x", F.explode(later).alias("_y")
+    )
+    return pairs.select(
+        group,
+        F.col(f"_x.{item}").alias(left),
+        F.col(f"_y.{item}").alias(right),
+        *[F.col(f"_x.{c}").alias(f"{c}_l") for c in carry],
+        *[F.col(f"_y.{c}").alias(f"{c}_r") for c in carry],
+    )
+
+
+def _pairs_of_large_groups(
+    tagged: DataFrame, group: str, item: str, left: str, right: str, block_size: int, carry: tuple[str, ...]
+) -> DataFrame:
+    blocks = (
+        tagged.withColumn("_k", F.ceil(F.col("_n") / block_size).cast("int"))
         .withColumn("_b", F.pmod(F.xxhash64(item), F.col("_k")).cast("int"))
     )
     cells = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
-    lhs = tagged.select(
+    lhs = blocks.select(
         F.col(group),
         F.col(item).alias(left),
         *[F.col(c).alias(f"{c}_l") for c in carry],
         F.col("_b").alias("_bl"),
         cells.alias("_br"),
     )
-    rhs = tagged.select(
+    rhs = blocks.select(
         F.col(group),
         F.col(item).alias(right),
         *[F.col(c).alias(f"{c}_r") for c in carry],
