@@ -141,3 +141,18 @@ def test_plans_have_no_cartesian_product_or_python(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hub_degrees_come_from_a_bounded_broadcast(spark, monkeypatch):
+    from trigon.operators import keyed
+
+    monkeypatch.setattr(keyed, "HOT_SHARE", 4)  # tiny graph: a vertex with over a quarter of the rows is hot
+    rows = [(0, i) for i in range(1, 30)] + [(i, i + 1) for i in range(1, 29)]
+    edges = g.undirected_edges(arcs_of(spark, rows))
+    got = {(r.u, r.v): (r.du, r.dv) for r in g.with_degrees(edges).collect()}
+    deg = {0: 29, 1: 2, 29: 2}
+    want = {(u, v): (deg.get(u, 3), deg.get(v, 3)) for u, v in [(0, i) for i in range(1, 30)] + [(i, i + 1) for i in range(1, 29)]}
+    assert got == want
+    plan = g.with_degrees(edges)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Subquery" in plan
+    assert scalar(t.triangle_count(edges)) == 28

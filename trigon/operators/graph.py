@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.operators.keyed import join_per_key
+
 ANY = "any"
 MUTUAL = "mutual"
 
@@ -122,14 +124,19 @@ def adjacency(edges: DataFrame) -> DataFrame:
 def with_degrees(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """Edges with the degree of each end: ``(u, v, du, dv, ...)``.
 
-    Both joins are keyed by one endpoint. A hub makes its key's partition
-    large on the edge side only, which adaptive execution splits, since the
-    degree side holds one row per vertex.
+    Each end is joined to the degree table by its vertex. A hub would make
+    one join key hold a large share of the edges, so vertices holding more
+    than ``1 / HOT_SHARE`` of all edge ends are looked up in a broadcast copy
+    of their degrees (at most ``HOT_SHARE`` rows) and only the others go
+    through the shuffle join (see :mod:`trigon.operators.keyed`). The total
+    comes from a scalar subquery, so nothing runs until the result is used.
     """
     d = degree(edges) if degrees is None else degrees
+    total = d.agg(F.sum("degree")).scalar()
     du = d.select(F.col("id").alias("u"), F.col("degree").alias("du"))
     dv = d.select(F.col("id").alias("v"), F.col("degree").alias("dv"))
-    return edges.join(du, "u").join(dv, "v")
+    with_u = join_per_key(edges, du, "u", "du", total)
+    return join_per_key(with_u, dv, "v", "dv", total)
 
 
 def oriented_edges(

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.operators.keyed import join_per_key
+
 DEFAULT_BLOCK_SIZE = 2048
 
 
@@ -32,31 +34,38 @@ def pairs_within_groups(
     right: str = "v",
     block_size: int = DEFAULT_BLOCK_SIZE,
     carry: tuple[str, ...] = (),
+    size_col: str | None = None,
 ) -> DataFrame:
     """Return ``(group, left, right, *carry_l, *carry_r)`` for each pair of items.
 
     ``items`` must hold each ``(group, item)`` once. Every unordered pair of
     distinct items of a group appears once, with ``left < right``. Columns in
     ``carry`` travel with their item and come out suffixed ``_l`` and ``_r``.
+    With ``size_col``, each pair also carries its group's number of items.
     """
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = items.select(group, item, *carry).join(sizes, group)
+    # A hub's items reach their group size through a broadcast, not one task.
+    tagged = join_per_key(items.select(group, item, *carry), sizes, group, "_n", sizes.agg(F.sum("_n")).scalar())
     small = _pairs_of_small_groups(tagged.where(F.col("_n") <= block_size), group, item, left, right, carry)
     large = _pairs_of_large_groups(tagged.where(F.col("_n") > block_size), group, item, left, right, block_size, carry)
-    return small.unionByName(large)
+    pairs = small.unionByName(large)
+    return pairs.drop("_n") if size_col is None else pairs.withColumnRenamed("_n", size_col)
 
 
 def _pairs_of_small_groups(
     tagged: DataFrame, group: str, item: str, left: str, right: str, carry: tuple[str, ...]
 ) -> DataFrame:
     # At most block_size items per group, so the collected array is bounded.
-    members = tagged.groupBy(group).agg(F.array_sort(F.collect_list(F.struct(item, *carry))).alias("_m"))
+    members = tagged.groupBy(group).agg(
+        F.array_sort(F.collect_list(F.struct(item, *carry))).alias("_m"), F.max("_n").alias("_n")
+    )
     later = F.slice("_m", F.col("_i") + 2, F.greatest(F.size("_m") - F.col("_i") - 1, F.lit(0)))
-    pairs = members.select(group, F.posexplode("_m").alias("_i", "_x"), "_m").select(
-        group, "_x", F.explode(later).alias("_y")
+    pairs = members.select(group, "_n", F.posexplode("_m").alias("_i", "_x"), "_m").select(
+        group, "_n", "_x", F.explode(later).alias("_y")
     )
     return pairs.select(
         group,
+        "_n",
         F.col(f"_x.{item}").alias(left),
         F.col(f"_y.{item}").alias(right),
         *[F.col(f"_x.{c}").alias(f"{c}_l") for c in carry],
@@ -74,6 +83,7 @@ def _pairs_of_large_groups(
     cells = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
     lhs = blocks.select(
         F.col(group),
+        F.col("_n"),
         F.col(item).alias(left),
         *[F.col(c).alias(f"{c}_l") for c in carry],
         F.col("_b").alias("_bl"),
