@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.llm.corpus import in_batches, read_corpus_table
+from trigon.llm.suffixes import suffix_ranks
 
 MIN_WORDS = 50
 #: Most percent of the words that may lie in three-word windows found twice or more.
@@ -43,32 +44,9 @@ def longest_repeats(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     each position the end of its text.
     """
     n = len(words)
-    order = np.argsort(words, kind="stable")
-    key = words[order]
-    rank, ranks, width = np.empty(n, np.int64), [], 1
-    group = np.zeros(n, np.int64)  # where in the suffix array the group of each tied position begins
-    while len(order):
-        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        size = np.diff(np.r_[first, len(key)])
-        if ranks:
-            begins = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-            within = np.arange(len(key)) - np.repeat(begins, np.diff(np.r_[begins, len(key)]))
-            starts = group[first] + within[first]
-        else:
-            starts = first
-        rank = rank.copy()
-        rank[order] = np.repeat(starts, size)
-        ranks.append(rank)
-        order = order[np.repeat(size > 1, size)]
-        after = order + width
-        key = rank[order] * (n + 1) + np.where(after < ends[order], rank[np.minimum(after, n - 1)] + 1, 0)
-        width *= 2
-        sort = np.argsort(key, kind="stable")
-        order, key = order[sort], key[sort]
-        group = rank[order]
-
+    ranks = suffix_ranks(words, ends)
     suffixes = np.empty(n, np.int64)
-    suffixes[rank] = np.arange(n)
+    suffixes[ranks[-1] if n else []] = np.arange(n)
     near = np.flatnonzero(ranks[0][suffixes[1:]] == ranks[0][suffixes[:-1]]) if n else np.zeros(0, np.int64)
     one, other = suffixes[near], suffixes[near + 1]
     common = np.zeros(len(near), np.int64)
