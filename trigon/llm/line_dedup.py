@@ -163,18 +163,23 @@ def _edit_keys(line: Column) -> Column:
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
-    """The lines that share a half with another line; no others can be one edit from it."""
-    halves = F.array_distinct(F.array("first_half", "first_half_less", "last_half", "last_half_less"))
-    keys = distinct.select("first", "h1", "h2", F.explode(halves).alias("half"))
-    shared = stored(keys.groupBy("half").count().where("count > 1").select("half"), "shared_halves")
-    return stored(keys.join(shared, "half", "left_semi").select("first", "h1", "h2").distinct(), "candidate_lines")
+    """The lines that share a half with another line, and which; no others can be one edit from it."""
+    sides = [F.transform(F.array_distinct(F.array(f"{side}_half", f"{side}_half_less")), _on_side(side == "first")) for side in ("first", "last")]
+    keys = distinct.select("first", "h1", "h2", "n_words", F.explode(F.concat(*sides)).alias("s")).select("first", "h1", "h2", "n_words", "s.*")
+    shared = stored(keys.groupBy("front", "half").count().where("count > 1").drop("count"), "shared_halves")
+    found = keys.join(shared, ["front", "half"], "left_semi").groupBy("first", "h1", "h2", "n_words")
+    return stored(found.agg(F.bool_or("front").alias("front"), F.bool_or(~F.col("front")).alias("back")), "candidate_lines")
+
+
+def _on_side(front: bool):
+    return lambda half: F.struct(F.lit(front).alias("front"), half.alias("half"))
 
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(h1, h2)`` of the lines that are one edit from a line with an earlier first place."""
     wanted = _candidates(distinct)
     places = wanted.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")).agg(
-        F.collect_list(F.struct("first", "h1", "h2")).alias("lines")
+        F.collect_list(F.struct("first", "h1", "h2", "n_words", "front", "back")).alias("lines")
     )
     if wanted.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
@@ -182,11 +187,14 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = found.select(F.explode("lines").alias("line"), F.split("text", "\n").alias("all")).select(
         "line.*", F.get("all", F.col("line.first.line_no")).alias("text")
     )
-    arrays = lines.select("first", "h1", "h2", _edit_keys(F.col("text")).alias("keys"))
+    arrays = lines.withColumn("keys", _edit_keys(F.col("text")))
+    # The keys come in order of the place that is edited, which lies in the half that is not shared.
+    n, place = F.col("n_words"), F.pmod("place", "n_words")
+    needed = (F.col("k.role") == 2) | (F.col("front") & (place >= F.floor((n - 1) / 2))) | (F.col("back") & (place < F.ceil(n / 2)))
     keys = stored(
-        arrays.select("first", "h1", "h2", F.explode(F.arrays_zip("keys.role", "keys.key1", "keys.key2")).alias("k")).select(
-            "first", "h1", "h2", "k.*", (F.col("k.role") == 0).alias("replaced")
-        ),
+        arrays.select("*", F.posexplode(F.arrays_zip("keys.role", "keys.key1", "keys.key2")).alias("place", "k"))
+        .where(needed)
+        .select("first", "h1", "h2", "k.*", (F.col("k.role") == 0).alias("replaced")),
         "edit_keys",
     )
     same_key = ["replaced", "key1", "key2"]

@@ -33,7 +33,9 @@ LENGTH = 400
 #: Bytes of the shorter strings. Windows that share none of these are never compared.
 SEED = 200
 #: Bytes that one transform covers, unless passages with one hash have more.
-BATCH_BYTES = 1_500_000
+BATCH_BYTES = 1_000_000
+#: Places extended at a time, by every symbol.
+BOUNDARIES = 20_000
 #: Passages under one hash that are compared in one task. Windows of larger groups are counted one by one instead.
 GROUP_PASSAGES = 5_000
 #: Places in this many texts are broadcast to fetch their bytes; more are joined by shuffle.
@@ -119,12 +121,16 @@ def repeated_windows(data: np.ndarray, length: int) -> np.ndarray:
         if not len(found):
             break
         # A place that splits an interval also splits what the interval becomes with one more symbol in front.
-        row = np.searchsorted(came_from, (every + found).ravel())
-        symbol = np.repeat(np.arange(len(symbols)), len(found))
-        inside = (row > 0) & (row < n)
-        row, symbol = row[inside], symbol[inside]
-        split = (symbol_of[row] == symbol) & (symbol_of[row - 1] == symbol) & (common[row] == length)
-        found = np.unique(row[split])
+        parts = []
+        for at in range(0, len(found), BOUNDARIES):
+            part = found[at : at + BOUNDARIES]
+            row = np.searchsorted(came_from, (every + part).ravel())
+            symbol = np.repeat(np.arange(len(symbols)), len(part))
+            inside = (row > 0) & (row < n)
+            row, symbol = row[inside], symbol[inside]
+            split = (symbol_of[row] == symbol) & (symbol_of[row - 1] == symbol) & (common[row] == length)
+            parts.append(row[split])
+        found = np.unique(np.concatenate(parts))
         common[found] = size
     same = common == length
     out = np.zeros(n, bool)
