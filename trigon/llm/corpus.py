@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ def by_columns_of(docs: DataFrame, text: str = "text") -> list[Column]:
     return [new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
 
 
-def in_batches(texts: pd.Series, most: int = BATCH_CHARS) -> Iterator[list[str | None]]:
+def in_batches(texts: Iterable[str | None], most: int = BATCH_CHARS) -> Iterator[list[str | None]]:
     """The texts in lists of at most ``most`` characters, a longer text alone."""
     batch: list[str | None] = []
     size = 0

@@ -163,19 +163,21 @@ def _compared(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 def _compare_sorted(length: int):
     def of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by group; a group is never divided between two transforms."""
-        held, size = [], 0
+        held = None
         for batch in batches:
-            held.append(batch)
-            size += batch["bytes"].str.len().sum()
-            if size >= BATCH_BYTES:
-                rows = pd.concat(held, ignore_index=True)
-                open_group = rows["group"] == rows["group"].iloc[-1]
-                if not open_group.all():
-                    yield _compared(rows[~open_group], length)
-                    held = [rows[open_group]]
-                    size = held[0]["bytes"].str.len().sum()
-        if size:
-            yield _compared(pd.concat(held, ignore_index=True), length)
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            groups = rows["group"].to_numpy()
+            bounds = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+            until = np.r_[0, rows["bytes"].str.len().cumsum()]
+            done = 0
+            while len(bounds) and bounds[-1] > done:
+                later = bounds[bounds > done]
+                stop = later[max(0, np.searchsorted(until[later], until[done] + BATCH_BYTES, "right") - 1)]
+                yield _compared(rows.iloc[done:stop].reset_index(drop=True), length)
+                done = stop
+            held = rows.iloc[done:].reset_index(drop=True)
+        if held is not None and len(held):
+            yield _compared(held, length)
 
     return of_partition
 

@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +180,7 @@ def tokenizers_of(data: bytes):
     return PieceTokenizer(parse_model(data)), sentencepiece.SentencePieceProcessor(model_proto=data)
 
 
-def _encode_batch(texts: list[str | None], data: bytes, audit_every: int) -> pd.DataFrame:
+def _encode_batch(texts: list[str | None], data: bytes, audit_every: int) -> pa.Array:
     """Piece ids of each text and, for the audited ones, whether both libraries agree and decoding restores the text."""
     own, library = tokenizers_of(data)
     filled = [t or "" for t in texts]
@@ -187,11 +188,15 @@ def _encode_batch(texts: list[str | None], data: bytes, audit_every: int) -> pd.
     audited = [i for i, t in enumerate(filled) if zlib.crc32(t.encode()) % audit_every == 0]
     theirs = library.encode([filled[i] for i in audited], num_threads=-1)
     decoded = own.decode([ids[i] for i in audited])
-    out = pd.DataFrame({"ids": ids, "same_ids": None, "restored": None}, dtype=object)
+    same: list[bool | None] = [None] * len(texts)
+    restored: list[bool | None] = [None] * len(texts)
     for i, other, text in zip(audited, theirs, decoded):
-        out.at[i, "same_ids"] = ids[i].tolist() == other
-        out.at[i, "restored"] = text == filled[i]
-    return out
+        same[i] = ids[i].tolist() == other
+        restored[i] = text == filled[i]
+    # Built from whole arrays, as a Python object for each id would take many times the memory.
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+    return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())], ["ids", "same_ids", "restored"])
 
 
 def encoded_documents(docs: DataFrame, model_path: str, audit_every: int = AUDIT_EVERY) -> DataFrame:
@@ -207,10 +212,10 @@ def encoded_documents(docs: DataFrame, model_path: str, audit_every: int = AUDIT
     with open(model_path, "rb") as file:
         data = file.read()
 
-    @F.pandas_udf("ids array<int>, same_ids boolean, restored boolean")
-    def pieces(texts: pd.Series) -> pd.DataFrame:
-        parts = [_encode_batch(part, data, audit_every) for part in in_batches(texts)]
-        return pd.concat(parts, ignore_index=True) if parts else _encode_batch([], data, audit_every)
+    @F.arrow_udf("ids array<int>, same_ids boolean, restored boolean")
+    def pieces(texts: pa.Array) -> pa.Array:
+        parts = [_encode_batch(part, data, audit_every) for part in in_batches(texts.to_pylist())]
+        return pa.concat_arrays(parts) if parts else _encode_batch([], data, audit_every)
 
     return docs.select(F.struct("*").alias("row"), pieces(F.col("text")).alias("pieces"))
 
