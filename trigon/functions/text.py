@@ -32,11 +32,6 @@ def is_blank(value: str | Column) -> Column:
     return F.size(tokens(value)) == 0
 
 
-def is_comment(value: str | Column) -> Column:
-    """True when the first non-whitespace character is ``#``."""
-    return F.coalesce(tokens(value)[0].startswith("#"), F.lit(False))
-
-
 def parse_long(token: str | Column) -> Column:
     """The token as a signed 64-bit integer, or null unless it is one.
 

@@ -38,10 +38,12 @@ def join_per_key(rows: DataFrame, table: DataFrame, key: str, weight: str, total
     tagged = rows.join(F.broadcast(hot), key, "left")
     is_hot = F.col(f"_hot_{weight}").isNotNull()
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SPREAD))
+    # Not a constant: Spark would drop it from the shuffle, and all hot rows would meet in one task.
+    by_key = F.pmod(F.xxhash64(key), F.lit(SPREAD))
     probe = tagged.withColumn("_k", F.when(~is_hot, F.col(key))).withColumn(
-        "_s", F.when(is_hot, salt).otherwise(F.lit(0)).cast("bigint")
+        "_s", F.when(is_hot, salt).otherwise(by_key).cast("bigint")
     )
-    cold = table.select(F.col(key).alias("_k"), F.lit(0).cast("bigint").alias("_s"), *[
+    cold = table.select(F.col(key).alias("_k"), by_key.cast("bigint").alias("_s"), *[
         F.col(c).alias(f"_cold_{c}") for c in values
     ])
     joined = probe.join(cold, ["_k", "_s"], "left")

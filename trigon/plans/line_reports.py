@@ -95,5 +95,6 @@ def approx_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_text_lines(spark, tables_dir)
     return lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("double").alias("n_distinct_estimate"),
+        # Hashed first, because a sketch leaves out empty strings.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 14)).cast("double").alias("n_distinct_estimate"),
     )
