@@ -52,7 +52,7 @@ def _table(spark, path):
 def test_edge_table_merge_is_idempotent_and_split_free(spark, tmp_path):
     arcs = arcs_frame(spark, ARC_ROWS)
     whole = str(tmp_path / "whole")
-    assert et.merge_batches(spark, arcs, whole) == 3
+    assert et.merge_batches(spark, arcs, whole) == 4
     assert et.merge_batches(spark, arcs, whole) == 0
     split = str(tmp_path / "split")
     for b in (3, 1, 2):
@@ -65,19 +65,15 @@ def test_edge_table_merge_is_idempotent_and_split_free(spark, tmp_path):
     assert t[(1, 3)] == (naive(ts(7)), naive(ts(7)), 1, False, True)
 
 
-def test_compaction_keeps_the_table_and_later_merges_skip_applied_batches(spark, tmp_path):
+def test_a_batch_merged_in_parts_keeps_all_its_rows(spark, tmp_path):
     arcs = arcs_frame(spark, ARC_ROWS)
-    plain = str(tmp_path / "plain")
-    et.merge_batches(spark, arcs, plain)
-    table = str(tmp_path / "compacted")
-    et.merge_batches(spark, arcs.where(F.col("batch_id") == 1), table)
-    et.compact(spark, table)
-    assert et.merge_batches(spark, arcs.where(F.col("batch_id") <= 2), table) == 1
-    et.compact(spark, table)
-    assert et.merge_batches(spark, arcs, table) == 1
-    assert len(et.committed_merges(spark, table)) == 1
-    assert _table(spark, table) == _table(spark, plain)
-    assert et.merge_batches(spark, arcs, table) == 0
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    et.merge_batches(spark, arcs, whole)
+    assert et.merge_batches(spark, arcs.where("batch_id = 2 AND src = 2 AND dst = 1"), parts) == 1
+    assert et.merge_batches(spark, arcs.where("batch_id = 2"), parts) == 1
+    assert et.merge_batches(spark, arcs.where("src IS NULL"), parts) == 0
+    assert et.merge_batches(spark, arcs, parts) == 2
+    assert _table(spark, whole) == _table(spark, parts)
 
 
 def _requests(spark):

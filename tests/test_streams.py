@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from trigon.operators.edge_table import read_edge_table
 from trigon.sources.tables import ARCS_SCHEMA
 from trigon.streaming import common
 from trigon.streaming import link_streams as ls
@@ -63,7 +64,7 @@ def test_edge_merge_stream_counts_repeated_rows_once(spark, tmp_path):
     for i in range(3):
         land(spark, src, i)
         ls.run_edge_merge_stream(stream_of(spark, src), store, ckpt)
-    table = {(r.u, r.v): (r.n_obs, r.has_uv, r.has_vu) for r in ls.read_edge_table(spark, store).collect()}
+    table = {(r.u, r.v): (r.n_obs, r.has_uv, r.has_vu) for r in read_edge_table(spark, store).collect()}
     assert table[(2, 3)] == (1, True, False)
     assert table[(2, 4)] == (1, False, True)
     assert len(table) == 8
@@ -86,6 +87,26 @@ def test_hourly_stream_drops_late_rows_and_emits_final_windows(spark, tmp_path):
     assert late == 1
 
 
+def test_rows_days_out_of_load_order_still_count(spark, tmp_path):
+    waves = [
+        [(1, 2, at(0), at(1), 1), (2, 3, at(200), at(201), 5)],
+        [(7, 8, None, at(300), 6)],
+        # Loaded in time for their windows, but streamed after these were final.
+        [(1, 2, at(0), at(1), 1), (1, 3, at(0.5), at(40), 2), (5, 6, at(99), at(100), 3)],
+    ]
+    src, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    table, hours = str(tmp_path / "table"), str(tmp_path / "hours")
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, ARCS_SCHEMA).coalesce(1).write.parquet(f"{src}/wave-{i}")
+        ls.run_edge_merge_stream(stream_of(spark, src), table, f"{ckpt}/table")
+        ws.run_hourly_counts(stream_of(spark, src), hours, f"{ckpt}/hours")
+    edges = {(r.u, r.v): r.n_obs for r in read_edge_table(spark, table).collect()}
+    assert edges == {(1, 2): 1, (2, 3): 1, (7, 8): 1, (1, 3): 1, (5, 6): 1}
+    start = T0.replace(tzinfo=None)
+    windows = {(r.window_start - start).total_seconds() / 3600: (r.n_rows, r.n_pairs) for r in ws.read_hourly_counts(spark, hours).collect()}
+    assert windows == {0: (3, 2), 99: (1, 1), 200: (1, 1)}
+
+
 def test_batch_outputs_are_written_once_and_partial_ones_ignored(spark, tmp_path):
     folder = str(tmp_path / "out")
     first = spark.createDataFrame([(1, 1)], "id bigint, out_degree bigint")

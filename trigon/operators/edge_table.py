@@ -1,157 +1,53 @@
-"""A stored undirected edge table kept current by merging load batches.
+"""An undirected edge table kept current by merging load batches.
 
-Each merge stores, per load batch, one partial row per edge: first and last
-sighting, distinct observations and directions seen. All four figures merge
-by min, max, sum and or, so the table is the aggregation of the partials of
-every applied batch, in any order and any split into merges.
+The table folder holds every distinct observation of a link, partitioned by
+load batch. A merge adds the observations that are not stored yet, so a batch
+that is applied again, in parts, or after an interrupted merge ends up stored
+once. It compares new rows only with the batches they may belong to. Reading
+the table folds the observations to one row per edge.
 
-Layout under the table folder: ``merge-*/`` holds the partials of one merge,
-with their ``batch_id``; ``base-*/`` holds a compaction: the folded rows of
-every merge it covers, the batches they applied, and the names of the merges
-it covers. A folder counts once it holds Spark's ``_SUCCESS`` marker. The
-table is the newest committed base plus the committed merges it does not
-cover, so compaction never rewrites or removes a merge, and a batch already
-applied is skipped, so applying a batch twice changes nothing. Interrupted
-writes are never read.
+One merge at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trigon.sources import storage
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("u", T.LongType()),
-        T.StructField("v", T.LongType()),
-        T.StructField("first_seen_at", T.TimestampType()),
-        T.StructField("last_seen_at", T.TimestampType()),
-        T.StructField("n_obs", T.LongType()),
-        T.StructField("has_uv", T.BooleanType()),
-        T.StructField("has_vu", T.BooleanType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def batch_partials(arcs: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """Per ``(edge, batch)``: sightings, distinct observations and directions.
-
-    Rows with a null endpoint or a self loop are ignored; rows equal in every
-    column are one observation.
-    """
-    valid = arcs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    distinct_rows = valid.distinct()
-    return distinct_rows.groupBy(
-        F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), F.col(batch).alias("batch_id")
-    ).agg(
-        F.min("seen_at").alias("first_seen_at"),
-        F.max("seen_at").alias("last_seen_at"),
-        F.count(F.lit(1)).alias("n_obs"),
-        F.bool_or(F.col("src") < F.col("dst")).alias("has_uv"),
-        F.bool_or(F.col("src") > F.col("dst")).alias("has_vu"),
-    )
-
-
-BASE_SCHEMA = T.StructType([*PARTIAL_SCHEMA.fields, T.StructField("covers", T.StringType())])
-
-
-def _layout(spark: SparkSession, table_dir: str) -> tuple[str | None, list[str]]:
-    """The newest committed base and the committed merges it does not cover."""
-    names = [p.rsplit("/", 1)[-1] for p in storage.committed_subfolders(spark, table_dir)]
-    bases = sorted(n for n in names if n.startswith("base-"))
-    merges = [n for n in names if n.startswith("merge-")]
-    if not bases:
-        return None, [f"{table_dir}/{n}" for n in merges]
-    base = f"{table_dir}/{bases[-1]}"
-    # One row per merge ever folded: table metadata, not data.
-    covered = {r.covers for r in spark.read.schema(BASE_SCHEMA).parquet(base).where(F.col("covers").isNotNull()).collect()}
-    return base, [f"{table_dir}/{n}" for n in merges if n not in covered]
+from trigon.sources.tables import ARCS_SCHEMA
 
 
-def committed_merges(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed merge folders not yet folded into a base."""
-    return _layout(spark, table_dir)[1]
-
-
-def _partials_and_batches(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    base, merges = _layout(spark, table_dir)
-    parts, batches = [], []
-    if base is not None:
-        rows = spark.read.schema(BASE_SCHEMA).parquet(base)
-        parts.append(rows.where(F.col("u").isNotNull()).select(*PARTIAL_SCHEMA.fieldNames()))
-        batches.append(rows.where(F.col("u").isNull() & F.col("batch_id").isNotNull()).select("batch_id"))
-    if merges:
-        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(*merges)
-        parts.append(partials)
-        batches.append(partials.select("batch_id"))
-    if not parts:
-        empty = spark.createDataFrame([], PARTIAL_SCHEMA)
-        return empty, empty.select("batch_id")
-    out_parts, out_batches = parts[0], batches[0]
-    for p, b in zip(parts[1:], batches[1:]):
-        out_parts, out_batches = out_parts.unionByName(p), out_batches.unionByName(b)
-    return out_parts, out_batches.distinct()
-
-
-def read_partials(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table's partial rows: the newest base's folded rows and later merges."""
-    return _partials_and_batches(spark, table_dir)[0]
-
-
-def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _partials_and_batches(spark, table_dir)[1]
+def read_observations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every distinct link row merged so far, with the columns of the link table."""
+    if not storage.exists(spark, table_dir):
+        return spark.createDataFrame([], ARCS_SCHEMA)
+    return spark.read.schema(ARCS_SCHEMA).parquet(table_dir).select(*ARCS_SCHEMA.fieldNames())
 
 
 def merge_batches(spark: SparkSession, arcs: DataFrame, table_dir: str) -> int:
-    """Merge the load batches of ``arcs`` not yet in the table; return how many were new."""
-    new = batch_partials(arcs).join(applied_batches(spark, table_dir), "batch_id", "left_anti")
-    folder = f"{table_dir}/merge-{uuid.uuid4().hex[:12]}"
-    new.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(PARTIAL_SCHEMA).parquet(folder).select("batch_id").distinct().count()
-
+    """Add the rows of ``arcs`` that the table lacks; return how many.
 
-def compact(spark: SparkSession, table_dir: str) -> str:
-    """Fold the newest base and every later merge into a new base; return its folder.
-
-    Reads afterwards scan one folded row per edge instead of one row per edge
-    and batch. Merges and older bases stay where they are.
+    Rows with a null endpoint and self loops are ignored. Rows equal in every
+    column are one observation.
     """
-    base, merges = _layout(spark, table_dir)
-    folded = read_edge_table(spark, table_dir).select(
-        *[F.col(c) for c in ["u", "v", "first_seen_at", "last_seen_at", "n_obs", "has_uv", "has_vu"]],
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(None).cast("string").alias("covers"),
-    )
-    batches = applied_batches(spark, table_dir).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PARTIAL_SCHEMA.fields if f.name != "batch_id"],
-        "batch_id",
-        F.lit(None).cast("string").alias("covers"),
-    )
-    covered = [m.rsplit("/", 1)[-1] for m in merges]
-    if base is not None:
-        prior = spark.read.schema(BASE_SCHEMA).parquet(base).where(F.col("covers").isNotNull())
-        covered += [r.covers for r in prior.select("covers").collect()]
-    covers = spark.createDataFrame([(c,) for c in sorted(set(covered))], "covers string").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PARTIAL_SCHEMA.fields], "covers"
-    )
-    target = f"{table_dir}/base-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    folded.unionByName(batches).unionByName(covers).write.mode("errorifexists").parquet(target)
-    return target
+    valid = arcs.select(*ARCS_SCHEMA.fieldNames()).where("src IS NOT NULL AND dst IS NOT NULL AND src <> dst")
+    low, high = valid.agg(F.min("batch_id"), F.max("batch_id")).first()
+    # The range is known before the scan, so only the folders of these batches are read.
+    touched = F.col("batch_id").between(low, high) | F.col("batch_id").isNull()
+    added = Observation()
+    new = valid.subtract(read_observations(spark, table_dir).where(touched)).observe(added, F.count(F.lit(1)).alias("n"))
+    # Few files per batch, yet no task with a whole large batch.
+    new.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(table_dir)
+    return added.get["n"]
 
 
 def read_edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(u, v, first_seen_at, last_seen_at, n_obs, has_uv, has_vu)``: the table as of now."""
-    return read_partials(spark, table_dir).groupBy("u", "v").agg(
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.sum("n_obs").cast("bigint").alias("n_obs"),
-        F.bool_or("has_uv").alias("has_uv"),
-        F.bool_or("has_vu").alias("has_vu"),
+    return read_observations(spark, table_dir).groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).agg(
+        F.min("seen_at").alias("first_seen_at"),
+        F.max("seen_at").alias("last_seen_at"),
+        F.count(F.lit(1)).alias("n_obs"),
+        F.bool_or(F.col("src") < F.col("dst")).alias("has_uv"),
+        F.bool_or(F.col("src") > F.col("dst")).alias("has_vu"),
     )

@@ -50,15 +50,14 @@ SELECT DISTINCT * FROM arcs WHERE src IS NOT NULL AND dst IS NOT NULL AND src <>
 def edges_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every load batch of the link table into a stored edge table, then read it.
 
-    The first half of the batches is merged and compacted, then all batches
-    are merged: batches already applied are skipped, so the table ends the
-    same as one merge of everything.
+    The first half of the batches is merged first, then all of them: rows
+    already stored are skipped, so the table ends the same as one merge of
+    everything.
     """
     table = new_work_dir(spark, "edge-table")
     arcs = read_arcs(spark, tables_dir)
     middle = arcs.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     et.merge_batches(spark, arcs.where(F.col("batch_id") <= middle), table)
-    et.compact(spark, table)
     et.merge_batches(spark, arcs, table)
     return et.read_edge_table(spark, table)
 

@@ -12,23 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trigon.operators.edge_table import merge_batches
 from trigon.operators.graph import degree, valid_arcs, with_degrees
 from trigon.streaming.common import read_batches, run_until_caught_up, write_batch_once
 
 OUT_DEGREE_UPDATES = T.StructType([T.StructField("id", T.LongType()), T.StructField("out_degree", T.LongType())])
 
-EDGE_UPDATES = T.StructType(
-    [
-        T.StructField("u", T.LongType()),
-        T.StructField("v", T.LongType()),
-        T.StructField("first_seen_at", T.TimestampType()),
-        T.StructField("last_seen_at", T.TimestampType()),
-        T.StructField("n_obs", T.LongType()),
-        T.StructField("has_uv", T.BooleanType()),
-        T.StructField("has_vu", T.BooleanType()),
-    ]
-)
-
 EDGES = T.StructType([T.StructField("u", T.LongType()), T.StructField("v", T.LongType())])
 COUNTS = T.StructType(
     [
@@ -65,49 +54,17 @@ def read_out_degrees(spark: SparkSession, store_dir: str) -> DataFrame:
 # -- edge table -------------------------------------------------------------------
 
 
-def run_edge_merge_stream(
-    arcs: DataFrame, store_dir: str, checkpoint_dir: str, max_disorder: str = "1 day"
-) -> StreamingQuery:
-    """Upsert streamed arcs into the undirected edge table.
+def run_edge_merge_stream(arcs: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Merge streamed arcs into a stored edge table, which :func:`trigon.operators.edge_table.read_edge_table` reads.
 
-    Rows equal in every column count once, across batches too; the state
-    that remembers them is released once the load clock (``loaded_at``) has
-    moved ``max_disorder`` past them, so rows must arrive roughly in load
-    order, as stored.
+    Rows may come in any order and however late. A row counts once, also if
+    it comes again in another micro-batch or a micro-batch is replayed.
     """
-    valid = arcs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    distinct_rows = valid.withWatermark("loaded_at", max_disorder).dropDuplicates(
-        ["src", "dst", "seen_at", "loaded_at", "batch_id"]
-    )
-    table = distinct_rows.groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).agg(
-        F.min("seen_at").alias("first_seen_at"),
-        F.max("seen_at").alias("last_seen_at"),
-        F.count(F.lit(1)).alias("n_obs"),
-        F.max(F.col("src") < F.col("dst")).alias("has_uv"),
-        F.max(F.col("src") > F.col("dst")).alias("has_vu"),
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{store_dir}/updates", batch_id)
-
-    return run_until_caught_up(table.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
-
+        merge_batches(batch.sparkSession, batch, table_dir)
 
-def read_edge_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The edge table as of the last committed batch.
-
-    Every figure only moves one way (earlier first sighting, later last
-    sighting, more observations, more directions), so folding all updates
-    gives the latest values.
-    """
-    updates = read_batches(spark, f"{store_dir}/updates", EDGE_UPDATES)
-    return updates.groupBy("u", "v").agg(
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.max("n_obs").alias("n_obs"),
-        F.bool_or("has_uv").alias("has_uv"),
-        F.bool_or("has_vu").alias("has_vu"),
-    )
+    return run_until_caught_up(arcs.writeStream.foreachBatch(publish), checkpoint_dir)
 
 
 # -- running triangle count ----------------------------------------------------------
