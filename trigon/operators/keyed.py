@@ -4,11 +4,10 @@ A shuffle join sends every row of a key to one task, so a key that owns a
 third of the rows makes one task do a third of the work. Spark's adaptive
 skew handling cannot help when the per-key side is an aggregate feeding the
 join directly, which is the usual case (degrees, group sizes). Here the keys
-whose weight (their number of rows) exceeds ``total / HOT_SHARE`` are served
-from a broadcast: the weights sum to ``total``, so there are at most
-``HOT_SHARE`` such keys, a bound that holds at any data size. The other keys
-go through an ordinary shuffle join, each bringing at most
-``total / HOT_SHARE`` rows.
+whose weight (their number of rows) exceeds both ``total / HOT_SHARE`` and what
+one task bears with ease are served from a broadcast: the weights sum to
+``total``, so there are at most ``HOT_SHARE`` such keys, a bound that holds at
+any data size. The other keys go through an ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -17,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 100_000
+# Rows of one key that a task joins with ease.
+TASK_ROWS = 100_000
 # Hot rows are spread over this many shuffle keys on their way through the join.
 SPREAD = 1024
 
 
-def join_per_key(rows: DataFrame, table: DataFrame, key: str, weight: str, total: Column) -> DataFrame:
+def join_per_key(rows: DataFrame, table: DataFrame, key: str, weight: str, total: Column, task_rows: int = TASK_ROWS) -> DataFrame:
     """Inner-join ``table`` (one row per ``key``) onto ``rows``, hot keys by broadcast.
 
     ``weight`` is the table column counting each key's rows and ``total`` its
@@ -32,7 +33,7 @@ def join_per_key(rows: DataFrame, table: DataFrame, key: str, weight: str, total
     many tasks, while every other row joins by its key.
     """
     values = [c for c in table.columns if c != key]
-    hot = table.where(F.col(weight) * HOT_SHARE > total).select(
+    hot = table.where((F.col(weight) > task_rows) & (F.col(weight) * HOT_SHARE > total)).select(
         key, *[F.col(c).alias(f"_hot_{c}") for c in values]
     )
     tagged = rows.join(F.broadcast(hot), key, "left")

@@ -128,3 +128,20 @@ def write_sorted_text(frozen: DataFrame, path: str, partition_by: str | None = N
     else:
         rows = frozen.select(partition_by, "value").sortWithinPartitions(partition_by, "value")
         rows.write.mode("errorifexists").partitionBy(partition_by).text(path)
+
+
+def file_checksums(lines: DataFrame) -> DataFrame:
+    """``(file_name, n_lines, content_hash, n_names)``: files with equal lines in the same order share a hash.
+
+    Every line is hashed with its position in the file, and the hashes are
+    added up, so lines of one file are hashed in many tasks. ``n_names`` counts
+    the files with the same content.
+    """
+    placed = number_frozen_within(freeze_sorted(lines, [F.col(c) for c in ("file_name", "line_no", "value")]), "file_name")
+    at = placed.withColumn("digest", F.sha2(F.concat_ws(":", "position", "value"), 256))
+    # Four numbers of 60 bits; their sums can't overflow a decimal.
+    parts = [F.conv(F.substring("digest", 1 + 15 * i, 15), 16, 10).cast("decimal(20,0)") for i in range(4)]
+    files = at.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"), *[F.sum(p).alias(f"sum_{i}") for i, p in enumerate(parts)])
+    hashed = files.select("file_name", "n_lines", F.sha2(F.concat_ws(":", "n_lines", *[f"sum_{i}" for i in range(4)]), 256).alias("content_hash"))
+    same = hashed.groupBy("content_hash").agg(F.count(F.lit(1)).alias("n_names"))
+    return hashed.join(same, "content_hash").select("file_name", "n_lines", "content_hash", "n_names")

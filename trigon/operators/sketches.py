@@ -6,39 +6,20 @@ so the raw rows are read once and never shuffled whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.operators.triangles import wedges
 
 
-def misra_gries(df: DataFrame, key: str, counters: int = 1000) -> DataFrame:
-    """``(key, estimate)``: a mergeable heavy-hitter summary of ``key``.
+def heaviest(df: DataFrame, key: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """``(key, estimate)``: the ``k`` most frequent values of ``key`` by a frequent-items sketch.
 
-    Each partition keeps at most ``counters`` counters (Misra-Gries): when a
-    batch would exceed them, the ``(counters + 1)``-th largest count is
-    subtracted from all and non-positive counters are dropped. Partition
-    summaries are then added up. Every estimate is at most the true count and
-    short of it by at most ``N / (counters + 1)`` for ``N`` rows, and every key
-    with more than that many rows survives.
+    The sketch tracks ``tracked`` values, and an estimate is off by at most
+    ``3.5 / tracked`` of the rows. Nulls are not counted.
     """
-    key_type = df.schema[key].dataType.simpleString()
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].value_counts()
-            kept = kept.add(counts, fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        yield pd.DataFrame({key: kept.index, "estimate": kept.to_numpy()})
-
-    partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(summarise, f"{key} {key_type}, estimate long")
-    return partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    top = df.agg(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(key), F.col("t.count").alias("estimate"))
 
 
 def distinct_estimate(col: str, log_registers: int = 14) -> F.Column:

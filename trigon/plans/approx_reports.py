@@ -4,8 +4,8 @@
 * ``approx_distinct_out_neighbours``: an HLL sketch per source vertex.
 * ``approx_degree_quantiles``: Greenwald-Khanna quantiles with rank error
   below 1e-4 of the vertex count.
-* ``approx_top_out_degree``: Misra-Gries heavy hitters, count error below
-  one thousandth of the rows.
+* ``approx_top_out_degree``: a frequent-items sketch, count error below one
+  thousandth of the rows.
 """
 
 from __future__ import annotations
@@ -45,11 +45,10 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_out_degree(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """Up to ``k`` heaviest sources from a Misra-Gries summary, ranked from 1."""
+    """Up to ``k`` heaviest sources from a frequent-items sketch, ranked from 1."""
     arcs = g.valid_arcs(read_arcs(spark, tables_dir))
-    est = sk.misra_gries(arcs, "src", counters=1000).withColumnRenamed("src", "id")
+    top = sk.heaviest(arcs, "src", k).withColumnRenamed("src", "id")
     order = [F.col("estimate").desc(), F.col("id").asc()]
-    top = est.orderBy(*order).limit(k)
     # At most k rows: the window's single partition is bounded by k.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trigon.operators import lines as ln
 from trigon.session import new_work_dir
-from trigon.sources.tables import read_text_lines
+from trigon.sources.tables import read_landed_lines, read_text_lines
 
 
 def sort_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +98,8 @@ def approx_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         # Hashed first, because a sketch leaves out empty strings.
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 14)).cast("double").alias("n_distinct_estimate"),
     )
+
+
+def edge_list_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A content hash per landed edge-list file, to find files that landed twice under different names."""
+    return ln.file_checksums(read_landed_lines(spark, tables_dir))

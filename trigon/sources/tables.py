@@ -67,6 +67,7 @@ SCHEMAS = {
     "text_lines": LINES_SCHEMA,
     "append_requests": APPEND_REQUESTS_SCHEMA,
     "targets": TARGETS_SCHEMA,
+    "landed_lines": LINES_SCHEMA,
 }
 
 
@@ -95,6 +96,10 @@ def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
 
+def read_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_lines")
+
+
 def read_append_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "append_requests")
 
