@@ -1,10 +1,11 @@
 """An undirected edge table kept current by merging load batches.
 
-The table folder holds every distinct observation of a link, partitioned by
-load batch. A merge adds the observations that are not stored yet, so a batch
+The table folder holds every distinct observation of a link, sorted by load
+batch within each file. A merge adds the observations that are not stored yet, so a batch
 that is applied again, in parts, or after an interrupted merge ends up stored
-once. It compares new rows only with the batches they may belong to. Reading
-the table folds the observations to one row per edge.
+once. It compares new rows only with the range of batches they belong to, and
+Parquet statistics skip the rest. Reading the table folds the observations to
+one row per edge.
 
 One merge at a time may write to a table.
 """
@@ -33,12 +34,11 @@ def merge_batches(spark: SparkSession, arcs: DataFrame, table_dir: str) -> int:
     """
     valid = arcs.select(*ARCS_SCHEMA.fieldNames()).where("src IS NOT NULL AND dst IS NOT NULL AND src <> dst")
     low, high = valid.agg(F.min("batch_id"), F.max("batch_id")).first()
-    # The range is known before the scan, so only the folders of these batches are read.
+    # The range is known before the scan, so row groups of other batches are skipped.
     touched = F.col("batch_id").between(low, high) | F.col("batch_id").isNull()
     added = Observation()
     new = valid.subtract(read_observations(spark, table_dir).where(touched)).observe(added, F.count(F.lit(1)).alias("n"))
-    # Few files per batch, yet no task with a whole large batch.
-    new.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(table_dir)
+    new.hint("rebalance").sortWithinPartitions("batch_id").write.mode("append").parquet(table_dir)
     return added.get["n"]
 
 
