@@ -6,8 +6,6 @@ import random
 
 import duckdb
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
 
 from tests.conftest import scale_dir
 from trigon.operators import graph as g
@@ -116,7 +114,6 @@ def test_approximate_reports_meet_their_bounds(spark, scale):
 
 def test_link_prediction_beats_common_neighbours_on_held_out_pairs(spark):
     before, after = lp.split_at(read_arcs(spark, scale_dir("sf0.01")), LINK_CUTOFF)
-    scored, auc = lp.fit_and_score(lp.candidate_features(before, after))
-    held_out = scored.where("holdout").withColumn("n_common", F.col("n_common").cast("double"))
-    baseline = BinaryClassificationEvaluator(rawPredictionCol="n_common", labelCol="label").evaluate(held_out)
-    assert auc > 0.75 and auc > baseline
+    scored = lp.fit_and_score(lp.candidate_features(before, after))
+    auc = lp.held_out_auc(scored)
+    assert auc > 0.75 and auc > lp.held_out_auc(scored, "n_common")
