@@ -165,9 +165,9 @@ def _edit_keys(line: Column) -> Column:
 def _candidates(distinct: DataFrame) -> DataFrame:
     """The lines that share a half with another line, and which; no others can be one edit from it."""
     sides = [F.transform(F.array_distinct(F.array(f"{side}_half", f"{side}_half_less")), _on_side(side == "first")) for side in ("first", "last")]
-    keys = distinct.select("first", "h1", "h2", "n_words", F.explode(F.concat(*sides)).alias("s")).select("first", "h1", "h2", "n_words", "s.*")
+    keys = distinct.select("first", "n_words", F.explode(F.concat(*sides)).alias("s")).select("first", "n_words", "s.*")
     shared = stored(keys.groupBy("front", "half").count().where("count > 1").drop("count"), "shared_halves")
-    found = keys.join(shared, ["front", "half"], "left_semi").groupBy("first", "h1", "h2", "n_words")
+    found = keys.join(shared, ["front", "half"], "left_semi").groupBy("first", "n_words")
     return stored(found.agg(F.bool_or("front").alias("front"), F.bool_or(~F.col("front")).alias("back")), "candidate_lines")
 
 
@@ -176,10 +176,10 @@ def _on_side(front: bool):
 
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``(h1, h2)`` of the lines that are one edit from a line with an earlier first place."""
+    """First places of the lines that are one edit from a line with an earlier first place."""
     wanted = _candidates(distinct)
     places = wanted.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")).agg(
-        F.collect_list(F.struct("first", "h1", "h2", "n_words", "front", "back")).alias("lines")
+        F.collect_list(F.struct("first", "n_words", "front", "back")).alias("lines")
     )
     if wanted.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
@@ -194,25 +194,19 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     keys = stored(
         arrays.select("*", F.posexplode(F.arrays_zip("keys.role", "keys.key1", "keys.key2")).alias("place", "k"))
         .where(needed)
-        .select("first", "h1", "h2", "k.*", (F.col("k.role") == 0).alias("replaced")),
+        .select("first", "k.*"),
         "edit_keys",
     )
+    # Few keys occur twice, which half a key is enough to tell; only those rows are compared by the whole key.
+    twice = stored(keys.groupBy("key1").count().where("count > 1").select("key1"), "keys_met_twice")
+    met = stored(keys.join(twice, "key1", "left_semi").withColumn("replaced", F.col("role") == 0), "edit_keys_met")
     same_key = ["replaced", "key1", "key2"]
-    earliest = stored(
-        keys.groupBy(*same_key)
-        .agg(
-            F.min(F.when(F.col("role") != 1, F.col("first"))).alias("full"),
-            F.min(F.when(F.col("role") == 1, F.col("first"))).alias("less"),
-            F.min("first").alias("low"),
-            F.max("first").alias("high"),
-        )
-        .where("low != high")
-        .select(*same_key, "full", "less"),
-        "earliest_by_key",
+    earliest = met.groupBy(*same_key).agg(
+        F.min(F.when(F.col("role") != 1, F.col("first"))).alias("full"), F.min(F.when(F.col("role") == 1, F.col("first"))).alias("less")
     )
     # A line with a word left out is compared with whole lines, and the other way round.
     partner = F.when(F.col("role") == 2, F.col("less")).otherwise(F.col("full"))
-    return keys.join(earliest, same_key).where(partner < F.col("first")).select("h1", "h2").distinct()
+    return met.join(earliest, same_key).where(partner < F.col("first")).select("first").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_near: int = MIN_WORDS_NEAR) -> DataFrame:
@@ -233,11 +227,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_near:
         lines.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count("*").alias("n"), *[F.max(f).alias(f) for f in fields if f not in ("line_no", "h1", "h2")]),
         "distinct_lines",
     )
-    near = stored(_near_repeats(docs, distinct.where(F.col("n_words") >= min_words_near)), "near_repeats")
-    verdicts = distinct.join(near.withColumn("near", F.lit(True)), ["h1", "h2"], "left").where("near or n > 1")
-    verdicts = stored(verdicts.select("h1", "h2", F.when(F.col("near").isNull(), F.col("first")).alias("keep")), "verdicts")
-    gone = lines.select("at", "h1", "h2").join(verdicts, ["h1", "h2"]).where(~F.col("at").eqNullSafe(F.col("keep")))
-    return gone.select("at.*")
+    near = _near_repeats(docs, distinct.where(F.col("n_words") >= min_words_near))
+    # All places of a line but its first go, and the first too if the line is close to an earlier one.
+    repeated = distinct.where("n > 1").select("h1", "h2", "first")
+    later = lines.select("at", "h1", "h2").join(repeated, ["h1", "h2"]).where(~F.col("at").eqNullSafe(F.col("first")))
+    return later.select("at.*").union(near.select("first.*"))
 
 
 def deduplicated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_near: int = MIN_WORDS_NEAR) -> DataFrame:
