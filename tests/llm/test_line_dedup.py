@@ -64,3 +64,9 @@ def test_odd_rows(make_docs):
     assert got == sorted(want, key=str)
     assert out.columns == make_docs(rows).columns
     assert documents_without_repeated_lines(make_docs(rows).limit(0)).collect() == []
+
+
+def test_short_lines_go_when_they_repeat(make_docs):
+    rows = [(1, "Menu\nRead more\n\na"), (2, "Read more\nMenu\n\nb"), (3, "Menu")]
+    got = {r["row"]["doc_id"]: r["text"] for r in deduplicated_lines(make_docs(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\nb", 3: ""}

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from trigon.llm.corpus import BATCH_CHARS, by_columns_of, in_batches, read_corpus_table
 from trigon.session import stored
 
-#: Shorter lines are never removed: they are headings, names and the like.
-MIN_WORDS = 4
+#: Lines of at least this many words are removed if they repeat an earlier one exactly.
+MIN_WORDS = 1
 #: Lines of at least this many words are also compared with one word changed, added or left out.
 MIN_WORDS_NEAR = 10
 #: A table of this many candidate lines (16 bytes each) is broadcast; a larger one is joined by shuffle.
