@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from trigon.llm import line_dedup
 from trigon.llm.line_dedup import deduplicated_lines, documents_without_repeated_lines
 
 
@@ -70,3 +73,32 @@ def test_short_lines_go_when_they_repeat(make_docs):
     rows = [(1, "Menu\nRead more\n\na"), (2, "Read more\nMenu\n\nb"), (3, "Menu")]
     got = {r["row"]["doc_id"]: r["text"] for r in deduplicated_lines(make_docs(rows)).collect()}
     assert got == {1: rows[0][1], 2: "\nb", 3: ""}
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("block", [500, 3])
+def test_near_lines_match_brute_force(make_docs, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+    rng = random.Random(8)
+    base = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in (5, 6, 8, 9, 10, 11, 14, 15, 16, 22, 23, 24, 31, 40)]
+    lines = []
+    for i in range(400):
+        words = list(rng.choice(base))
+        for k in range(rng.randrange(1, 5)):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.randrange(2)] = [f"x{i}.{k}"] * rng.randrange(2)
+        lines.append(words)
+    want = []
+    for i, a in enumerate(lines):
+        limits = ((b, 2 if min(len(a), len(b)) >= 10 else 1 if min(len(a), len(b)) >= 6 else 0) for b in lines[:i])
+        want.append("" if any(distance(a, b) <= most for b, most in limits) else " ".join(a))
+    got = {r["row"]["doc_id"]: r["text"] for r in deduplicated_lines(make_docs([(i, " ".join(x)) for i, x in enumerate(lines)])).collect()}
+    assert [got[i] for i in range(len(lines))] == want
