@@ -35,6 +35,8 @@ NO_LANGUAGE = "und"
 BROADCAST_WORDS, BROADCAST_PHRASES = 1_000_000, 2_000_000
 #: Different words, and places in texts, that a task holds before it passes on their counts.
 HELD_WORDS, HELD_PLACES = 300_000, 2_000_000
+#: Places of a trie that are searched for room at a time.
+WINDOW = 4096
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_BREAKS + bytes(range(65, 91)), b"." * len(_BREAKS) + bytes(range(97, 123)))
@@ -46,68 +48,74 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 class Trie:
-    """A double-array trie: the child of ``node`` by ``word`` is ``base[node] + word`` if ``parent`` names ``node`` there.
+    """A double-array trie: the child of ``node`` by ``symbol`` is ``base[node] + symbol`` if ``parent`` names ``node`` there.
 
-    Words are numbers from 1. ``phrases`` holds their rows, filled with 0, the
-    shorter ones first; every phrase's beginning is one too. Node 0 is the
-    root, and ``phrase`` has each node's place in ``phrases``.
+    ``phrases`` holds the numbers of their words, from 1, in rows filled with
+    0. A word is two symbols, so that children stand close together. Node 0 is
+    the root, and ``phrase`` has the place in ``phrases`` of what ends at a node.
     """
 
     def __init__(self, phrases: np.ndarray):
-        size = int(phrases.max(initial=0)) + len(phrases) + 2
-        self.base = np.zeros(size, np.int64)
-        self.parent = np.full(size, -1, np.int64)
-        self.phrase = np.full(size, -1, np.int64)
-        length = (phrases > 0).sum(1)
+        self.base, self.parent, self.phrase = (np.full(2 * WINDOW, fill) for fill in (0, -1, -1))
+        self.low = self.end = 1
         node = np.zeros(len(phrases), np.int64)
-        for level in range(1, int(length.max(initial=0)) + 1):
-            of_level = np.flatnonzero(length == level)
-            above = self.walk(phrases[of_level, : level - 1])
-            order = np.lexsort((phrases[of_level, level - 1], above))
-            of_level, above = of_level[order], above[order]
-            words = phrases[of_level, level - 1]
-            first = np.flatnonzero(np.r_[True, above[1:] != above[:-1]])
-            sizes = np.diff(np.r_[first, len(above)])
-            for at in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
-                family = slice(first[at], first[at] + sizes[at])
-                node[of_level[family]] = self._placed(above[family], words[family])
-            single = first[sizes == 1]
-            node[of_level[single]] = self._placed_alone(above[single], words[single])
-            self.phrase[node[of_level]] = of_level
-
-    def _grow(self, size: int) -> None:
-        more = max(0, size - len(self.parent))
-        self.base, self.parent, self.phrase = (np.r_[a, np.full(more, fill)] for a, fill in ((self.base, 0), (self.parent, -1), (self.phrase, -1)))
-
-    def _placed(self, above: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Put the children of one node where all of them find room."""
-        offsets = words - words[0]
-        self._grow(2 * len(self.parent) if self.parent[-1] >= 0 else 0)
-        free = np.flatnonzero(self.parent[1:] < 0) + 1
-        start = len(self.parent)
-        for part in np.array_split(free, len(free) // 256 + 1)[:40]:
-            inside = part[part + offsets[-1] < len(self.parent)]
-            fits = (self.parent[inside[:, None] + offsets] < 0).all(1)
-            if fits.any():
-                start = int(inside[fits.argmax()])
-                break
+        for word in phrases.T:
+            rows = np.flatnonzero(word > 0)
+            for symbol in self.symbols(word[rows]):
+                pairs, place = np.unique(node[rows] << 32 | symbol, return_inverse=True)
+                node[rows] = self._add(pairs >> 32, pairs & 0xFFFFFFFF)[place]
+        self.phrase[node[(phrases > 0).any(1)]] = np.flatnonzero((phrases > 0).any(1))
+
+    @staticmethod
+    def symbols(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (word >> 8) + 1, (word & 255) + 1
+
+    def _add(self, above: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """New nodes, given in the order of the nodes above them; those with siblings are placed first."""
+        first = np.flatnonzero(np.r_[True, above[1:] != above[:-1]][: len(above)])
+        sizes = np.diff(np.r_[first, len(above)])
+        node = np.empty(len(above), np.int64)
+        for at in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
+            family = slice(first[at], first[at] + sizes[at])
+            offsets = symbols[family] - symbols[first[at]]
+            node[family] = self._room(offsets) + offsets
+            self.parent[node[family]] = above[family]
+        single = first[sizes == 1]
+        free = np.flatnonzero(self.parent[1 : self.end] < 0)[: len(single)] + 1
+        node[single] = np.r_[free, self.end + np.arange(len(single) - len(free))]
+        self._grow(int(node.max(initial=0)) + 1)
+        self.parent[node[single]] = above[single]
+        self.base[above] = node - symbols
+        return node
+
+    def _room(self, offsets: np.ndarray) -> int:
+        """A place from which all ``offsets`` are free."""
+        free = np.flatnonzero(self.parent[self.low : min(self.end, self.low + WINDOW)] < 0) + self.low
+        tried = free[: 8 + 20_000 // len(offsets)]
+        fits = (self.parent[np.minimum(tried[:, None] + offsets, len(self.parent) - 1)] < 0).all(1)
+        if len(free) < WINDOW // 10 and self.end > self.low + WINDOW:
+            self.low += WINDOW // 2  # what is left there suits nodes without siblings
+        start = int(tried[fits.argmax()]) if fits.any() else self.end
         self._grow(start + int(offsets[-1]) + 1)
-        self.base[above[0]] = start - words[0]
-        self.parent[start + offsets] = above
-        return start + offsets
+        return start
 
-    def _placed_alone(self, above: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Put the only children of many nodes into the first free places."""
-        self._grow(len(self.parent) + max(0, len(words) + 1 - np.count_nonzero(self.parent < 0)))
-        places = (np.flatnonzero(self.parent[1:] < 0) + 1)[: len(words)]
-        self.base[above], self.parent[places] = places - words, above
-        return places
+    def _grow(self, end: int) -> None:
+        """Let the used part reach to ``end``, and keep room behind it."""
+        self.end = max(self.end, end)
+        if self.end + 2 * WINDOW > len(self.parent):
+            more = self.end + 2 * WINDOW
+            self.base, self.parent, self.phrase = (np.r_[x, np.full(more, fill)] for x, fill in ((self.base, 0), (self.parent, -1), (self.phrase, -1)))
 
     def step(self, node: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The child of each node by its word; -1 where there is none."""
-        child = self.base[node] + word
-        inside = (node >= 0) & (word > 0) & (child > 0) & (child < len(self.parent))
-        return np.where(inside & (self.parent[np.where(inside, child, 0)] == node), child, -1)
+        """The node that each node leads to by a word; -1 where there is none."""
+        there = (node >= 0) & (word > 0)
+        for symbol in self.symbols(word):
+            child = np.where(there, self.base[node] + symbol, 0)
+            there &= (child > 0) & (child < len(self.parent))
+            child = np.where(there, child, 0)
+            there &= self.parent[child] == node
+            node = np.where(there, child, -1)
+        return node
 
     def walk(self, words: np.ndarray) -> np.ndarray:
         """The node that each row of words leads to."""
@@ -220,10 +228,7 @@ def _extended(texts: DataFrame, phrases: np.ndarray | None, length: int, whole:
 def _longer_phrases(texts: DataFrame, pairs: pa.Table, whole: bool, min_count: int, most_words: int, most_phrases: int) -> pa.Table | None:
     """``(ids, n)`` of the given word pairs and all frequent phrases that begin with one; none if that is over the bound."""
     found = np.column_stack([pairs["phrase"], pairs["word"]]).astype(np.int64).reshape(-1, 2)
-    # The trie needs the single words that the pairs begin with, which are no phrases themselves.
-    singles = np.unique(found[:, :1]).reshape(-1, 1)
-    table = np.vstack([np.pad(x, ((0, 0), (0, most_words - x.shape[1]))) for x in (singles, found)])
-    counts = np.r_[np.zeros(len(singles), np.int64), pairs["n"]]
+    table, counts = np.pad(found, ((0, 0), (0, most_words - 2))), np.asarray(pairs["n"], np.int64)
     for length in range(3, most_words + 1):
         longer = _extended(texts, table, length, whole, min_count)
         if longer.count() + len(table) > 2 * most_phrases and len(found) > 1:
@@ -232,7 +237,6 @@ def _longer_phrases(texts: DataFrame, pairs: pa.Table, whole: bool, min_count: i
         new = table[np.asarray(rows["phrase"], np.int64)]
         new[:, length - 1] = rows["word"]
         table, counts = np.vstack([table, new]), np.r_[counts, rows["n"]]
-    table, counts = table[len(singles) :], counts[len(singles) :]
     offsets = np.r_[0, np.cumsum((table > 0).sum(1))].astype(np.int32)
     return pa.table({"ids": pa.ListArray.from_arrays(offsets, table[table > 0].astype(np.int32)), "n": pa.array(counts, pa.int64())})
 
