@@ -14,7 +14,7 @@ from trigon.sources.tables import table_path
 BLANK = r"[\x20\x09-\x0D]"
 
 #: Characters of text that a task works on at a time.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 300_000
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -34,8 +34,6 @@ LENGTH = 400
 SEED = 200
 #: Bytes that one transform covers, unless passages with one hash have more.
 BATCH_BYTES = 1_000_000
-#: Places extended at a time, by every symbol.
-BOUNDARIES = 20_000
 #: Passages under one hash that are compared in one task. Windows of larger groups are counted one by one instead.
 GROUP_PASSAGES = 5_000
 #: Places in this many texts are broadcast to fetch their bytes; more are joined by shuffle.
@@ -108,29 +106,34 @@ def repeated_windows(data: np.ndarray, length: int) -> np.ndarray:
     suffixes = np.empty(n, np.int64)
     suffixes[rank] = np.arange(n)
 
-    # Row j of the sorted suffixes extends that row p backwards for which came_from[j] is ``symbol * n + p``.
-    symbols, transform = np.unique(codes[suffixes - 1], return_inverse=True)
-    came_from = np.sort(transform * n + np.arange(n))
-    symbol_of = came_from // n
+    # Row j of the sorted suffixes is row ``source[j]`` with one more symbol in front.
+    symbols = codes[suffixes - 1]
+    source = np.argsort(symbols, kind="stable")
+    first_of_symbol = np.r_[True, symbols[source[1:]] != symbols[source[:-1]]]
     common = np.full(n + 1, length)
     common[n] = 0
-    found = np.flatnonzero(np.r_[True, symbol_of[1:] != symbol_of[:-1]])
+    # Two rows with one symbol in front share one more than what the rows between their sources all share. Where the
+    # sources are neighbours, the boundary between them leads to just this one; the others are looked at each time.
+    neighbours = np.r_[False, source[1:] == source[:-1] + 1] & ~first_of_symbol
+    leads_to = np.full(n, -1)
+    leads_to[source[neighbours]] = np.flatnonzero(neighbours)
+    apart = np.flatnonzero(~neighbours & ~first_of_symbol)
+    found = np.flatnonzero(first_of_symbol)
     common[found] = 0
-    every = np.arange(len(symbols))[:, None] * n
     for size in range(1, length):
         if not len(found):
             break
-        # A place that splits an interval also splits what the interval becomes with one more symbol in front.
-        parts = []
-        for at in range(0, len(found), BOUNDARIES):
-            part = found[at : at + BOUNDARIES]
-            row = np.searchsorted(came_from, (every + part).ravel())
-            symbol = np.repeat(np.arange(len(symbols)), len(part))
-            inside = (row > 0) & (row < n)
-            row, symbol = row[inside], symbol[inside]
-            split = (symbol_of[row] == symbol) & (symbol_of[row - 1] == symbol) & (common[row] == length)
-            parts.append(row[split])
-        found = np.unique(np.concatenate(parts))
+        if len(apart) * 20 > n:
+            new = np.zeros(n, np.int64)
+            new[found] = 1
+            before = np.cumsum(new)
+            split = before[source[apart]] > before[source[apart - 1]]
+        else:
+            found.sort()
+            split = np.searchsorted(found, source[apart], "right") > np.searchsorted(found, source[apart - 1], "right")
+        led = leads_to[found]
+        found = np.r_[led[led >= 0], apart[split]]
+        apart = apart[~split]
         common[found] = size
     same = common == length
     out = np.zeros(n, bool)
@@ -272,4 +275,5 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, seed: int =
 
 def passage_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how much of it repeats elsewhere, and the SHA-256 of what is left."""
-    return without_repeated_passages(read_corpus_table(spark, tables_dir, "documents")).drop("kept")
+    cut = without_repeated_passages(read_corpus_table(spark, tables_dir, "documents"))
+    return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

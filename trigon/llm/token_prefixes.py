@@ -29,7 +29,7 @@ TOKEN_LIMIT = 4096
 #: Characters of text that a worker holds at a time.
 HELD_CHARS = 500_000
 #: A worker forgets the words it has counted once they are more than this.
-KNOWN_UNITS = 500_000
+KNOWN_UNITS = 1_000_000
 
 
 class PrefixCounter:
