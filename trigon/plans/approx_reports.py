@@ -1,6 +1,6 @@
 """Approximate reports: cheaper answers with stated error bounds.
 
-* ``approx_triangle_count``: closed wedges among a seeded half of the wedges, scaled up.
+* ``approx_triangle_count``: the share of closed ones among wedges drawn at random.
 * ``approx_distinct_out_neighbours``: an HLL sketch per source vertex.
 * ``approx_degree_quantiles``: Greenwald-Khanna quantiles with rank error
   below 1e-4 of the vertex count.
@@ -21,8 +21,8 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 def approx_triangle_count(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    """Triangle count estimated from a seeded half of the degree-ordered wedges."""
-    return sk.sampled_triangle_estimate(g.undirected_edges(read_arcs(spark, tables_dir)), 0.5, seed)
+    """Triangle count estimated from wedges drawn at random; exact for small graphs."""
+    return sk.sampled_triangle_estimate(g.undirected_edges(read_arcs(spark, tables_dir)), seed=seed)
 
 
 def approx_distinct_out_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

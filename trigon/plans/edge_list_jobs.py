@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.operators import graph as g
+from trigon.operators.edge_sets import impact_per_set
 from trigon.session import new_work_dir
 from trigon.sources.edge_list import (
     ARC,
@@ -124,6 +125,32 @@ FROM c GROUP BY file_name
 """
 
 
+def edge_file_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many links of each incoming file the link table lacks, and how many triangles they would close."""
+    lines = read_edge_lines(spark, tables_dir)
+    links = parse_edge_list(lines, LONG_IDS, ("file_name",)).where("src != dst")
+    sets = links.select("file_name", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    return impact_per_set(g.undirected_edges(read_arcs(spark, tables_dir)), sets, lines.select("file_name").distinct(), "file_name")
+
+
+EDGE_FILE_IMPACT_SQL = f"""
+WITH g AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM arcs WHERE src <> dst),
+x AS (SELECT file_name, {TOKENS_SQL} AS t FROM edge_lines),
+y AS (SELECT file_name, CAST(t[1] AS BIGINT) AS a, CAST(t[2] AS BIGINT) AS b FROM x
+      WHERE len(t) = 2 AND {_LONG_SQL.format(t='t[1]')} AND {_LONG_SQL.format(t='t[2]')}),
+f AS (SELECT DISTINCT file_name, least(a, b) AS u, greatest(a, b) AS v FROM y WHERE a <> b),
+n AS (SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.u = f.u AND g.v = f.v)),
+e AS (SELECT file_name, u, v, 1 AS is_new FROM n UNION ALL
+      SELECT file_name, u, v, 0 FROM g, (SELECT DISTINCT file_name FROM edge_lines)),
+t AS (SELECT p.file_name, count(*) AS k FROM e p JOIN e q ON p.file_name = q.file_name AND p.v = q.u
+      JOIN e r ON r.file_name = p.file_name AND r.u = p.u AND r.v = q.v WHERE p.is_new + q.is_new + r.is_new > 0 GROUP BY 1)
+SELECT file_name, (SELECT count(*) FROM f WHERE f.file_name = d.file_name) AS n_edges,
+  (SELECT count(*) FROM n WHERE n.file_name = d.file_name) AS n_new_edges,
+  coalesce((SELECT k FROM t WHERE t.file_name = d.file_name), 0) AS n_new_triangles
+FROM (SELECT DISTINCT file_name FROM edge_lines) d
+"""
+
+
 def export_edge_list_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the undirected graph as tab-separated text, then read the lines back."""
     out = new_work_dir(spark, "edge-list-export")
