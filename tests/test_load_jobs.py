@@ -105,10 +105,7 @@ def _lines_per_target(spark, root):
 
 def test_remote_append_exactly_once_across_reruns(spark, tmp_path):
     root = str(tmp_path / "append")
-    # Earlier lines of target 10, stored as a committed run.
-    spark.createDataFrame([(10, "earlier")], "target_id bigint, value string").write.partitionBy("target_id").text(
-        f"{root}/lines/run-0000"
-    )
+    ra.start_datasets(spark.createDataFrame([(1, 10, "earlier"), (2, 12, "")], "line_id bigint, target_id bigint, value string"), root)
     requests, targets = _requests(spark), _targets(spark)
     first = ra.append_requests(spark, requests.where(F.col("request_id") <= 2), targets, root)
     assert {r.request_id for r in first.collect()} == {1, 2}
@@ -116,11 +113,17 @@ def test_remote_append_exactly_once_across_reruns(spark, tmp_path):
     again = ra.append_requests(spark, requests, targets, root)
     assert sorted(tuple(r) for r in accepted.collect()) == sorted(tuple(r) for r in again.collect())
     assert {r.request_id for r in accepted.collect()} == {1, 2, 3, 6}
-    assert _lines_per_target(spark, root) == {10: ["earlier", "lines", "two", "x"], 11: ["", ""]}
+    assert _lines_per_target(spark, root) == {10: ["earlier", "lines", "two", "x"], 11: ["", ""], 12: [""]}
     rejected = {r.request_id: r.reason for r in ra.stored_rejections(spark, root).collect()}
     assert rejected == {4: "inactive_target", 5: "unknown_target"}
 
 
+def test_rows_received_together_are_ordered_by_target_origin_and_value(spark):
+    rows = [(1, 11, "a", "x", 1, ts(0), ts(1)), (1, 10, "b", "x", 3, ts(0), ts(1)), (1, 10, "b", None, 2, ts(0), ts(1)), (1, 9, "a", "x", 1, ts(0), ts(2))]
+    chosen = ra.one_row_per_request(spark.createDataFrame(rows, APPEND_REQUESTS_SCHEMA)).collect()
+    assert [tuple(r) for r in chosen] == [(1, 10, None)]
+
+
 def test_remote_append_ignores_uncommitted_lines(spark, tmp_path):
     root = str(tmp_path / "append")
     requests, targets = _requests(spark), _targets(spark)

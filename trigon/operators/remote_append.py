@@ -9,6 +9,7 @@ Layout under the append root:
 * ``lines/run-*/target_id=N/``: lines appended by one run, per target. The
   line dataset of target ``N`` is every committed run's ``target_id=N``
   folder; nothing is ever rewritten.
+  ``lines/before/`` holds what the targets had at the start, if they had any.
 * ``ledger/run-*/``: the requests a run is about to append, written and
   committed before the run's lines.
 * ``rejected/run-*/``: rejected requests with a reason, each stored once.
@@ -52,10 +53,11 @@ UNKNOWN_TARGET, INACTIVE_TARGET = "unknown_target", "inactive_target"
 def one_row_per_request(requests: DataFrame) -> DataFrame:
     """``(request_id, target_id, value)`` from the earliest-received row of each request.
 
-    Rows received at the same instant are ordered by the rest of the row,
-    nulls first, so the choice never depends on how rows are partitioned.
+    Of rows received at the same instant the one with the smallest target
+    counts, then origin, then value, nulls first, so the choice never depends
+    on how rows are partitioned.
     """
-    order = F.struct("received_at", "attempt", "sent_at", "origin", "target_id", "value")
+    order = F.struct("received_at", "target_id", "origin", "value")
     first = F.min_by(F.struct("target_id", "value"), order)
     return requests.groupBy("request_id").agg(first.alias("r")).select("request_id", "r.target_id", "r.value")
 
@@ -77,36 +79,33 @@ def decide(requests: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _union_committed(spark: SparkSession, folder: str, schema: T.StructType, read) -> DataFrame:
-    frames = [read(path) for path in storage.committed_subfolders(spark, folder)]
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _read_runs(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of all given runs, in one scan."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def appended_requests(spark: SparkSession, root: str) -> DataFrame:
     """``(request_id, target_id, value)`` of requests whose lines are committed."""
     runs = [
-        name
+        f"{root}/ledger/{name}"
         for name in storage.list_subfolders(spark, f"{root}/ledger")
         if storage.is_committed(spark, f"{root}/ledger/{name}") and storage.is_committed(spark, f"{root}/lines/{name}")
     ]
-    frames = [spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger/{name}") for name in runs]
-    if not frames:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return _read_runs(spark, runs, LEDGER_SCHEMA)
 
 
 def stored_rejections(spark: SparkSession, root: str) -> DataFrame:
-    return _union_committed(
-        spark, f"{root}/rejected", REJECTED_SCHEMA, lambda p: spark.read.schema(REJECTED_SCHEMA).parquet(p)
-    )
+    return _read_runs(spark, storage.committed_subfolders(spark, f"{root}/rejected"), REJECTED_SCHEMA)
+
+
+def start_datasets(lines: DataFrame, root: str) -> None:
+    """Store what the targets hold before any append: the rows ``(target_id, value)`` of ``lines``, a line each."""
+    _write_lines(lines, f"{root}/lines/before")
+
+
+def _write_lines(lines: DataFrame, path: str) -> None:
+    rows = lines.select("target_id", F.coalesce("value", F.lit("")).alias("value"))
+    rows.write.mode("errorifexists").partitionBy("target_id").option("lineSep", "\n").text(path)
 
 
 def target_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +145,7 @@ def append_requests(spark: SparkSession, requests: DataFrame, targets: DataFrame
     pending = accepted.join(appended_requests(spark, root), "request_id", "left_anti")
     pending.write.mode("errorifexists").parquet(f"{root}/ledger/{run}")
     intent = spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger/{run}")
-    lines = intent.select("target_id", F.coalesce("value", F.lit("")).alias("value"))
-    lines.write.mode("errorifexists").partitionBy("target_id").option("lineSep", "\n").text(f"{root}/lines/{run}")
+    _write_lines(intent, f"{root}/lines/{run}")
     return accepted.select("target_id", "request_id", "value")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trigon.operators import edge_table as et
 from trigon.operators import remote_append as ra
 from trigon.session import new_work_dir
-from trigon.sources.tables import read_append_requests, read_arcs, read_targets
+from trigon.sources.tables import read_append_requests, read_arcs, read_target_lines, read_targets
 
 NULL_ENDPOINT, SELF_LOOP = "null_endpoint", "self_loop"
 
@@ -86,16 +86,17 @@ FROM append_requests r JOIN d ON d.target_id = r.target_id GROUP BY r.target_id
 
 
 def remote_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each accepted request's line to its target once; store rejected requests."""
+    """Append each accepted request's line to what its target holds, once; store rejected requests."""
     root = new_work_dir(spark, "remote-append")
+    ra.start_datasets(read_target_lines(spark, tables_dir), root)
     return ra.append_requests(spark, read_append_requests(spark, tables_dir), read_targets(spark, tables_dir), root)
 
 
 REMOTE_APPEND_SQL = """
 SELECT r.target_id, r.request_id, r.value FROM (
   SELECT request_id,
-    first(target_id ORDER BY received_at, attempt, sent_at, origin, target_id, value NULLS FIRST) AS target_id,
-    first(value ORDER BY received_at, attempt, sent_at, origin, target_id, value NULLS FIRST) AS value
+    first(target_id ORDER BY received_at, target_id, origin, value NULLS FIRST) AS target_id,
+    first(value ORDER BY received_at, target_id, origin, value NULLS FIRST) AS value
   FROM append_requests GROUP BY request_id) r
 JOIN targets t ON t.target_id = r.target_id AND t.active
 """

@@ -60,6 +60,14 @@ TARGETS_SCHEMA = T.StructType(
     ]
 )
 
+TARGET_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("target_id", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "arcs": ARCS_SCHEMA,
     "name_arcs": NAME_ARCS_SCHEMA,
@@ -68,6 +76,7 @@ SCHEMAS = {
     "append_requests": APPEND_REQUESTS_SCHEMA,
     "targets": TARGETS_SCHEMA,
     "landed_lines": LINES_SCHEMA,
+    "target_lines": TARGET_LINES_SCHEMA,
 }
 
 
@@ -106,3 +115,7 @@ def read_append_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "targets")
+
+
+def read_target_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "target_lines")
