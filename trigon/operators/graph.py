@@ -125,8 +125,8 @@ def with_degrees(edges: DataFrame, degrees: DataFrame | None = None) -> DataFram
     """Edges with the degree of each end: ``(u, v, du, dv, ...)``.
 
     Each end is joined to the degree table by its vertex. A hub would make
-    one join key hold a large share of the edges, so vertices holding more
-    than ``1 / HOT_SHARE`` of all edge ends are looked up in a broadcast copy
+    one join key hold a large share of the edges, so vertices with over
+    ``TASK_ROWS`` edges and more than ``1 / HOT_SHARE`` of all edge ends are looked up in a broadcast copy
     of their degrees (at most ``HOT_SHARE`` rows) and only the others go
     through the shuffle join (see :mod:`trigon.operators.keyed`). The total
     comes from a scalar subquery, so nothing runs until the result is used.
