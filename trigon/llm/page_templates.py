@@ -37,7 +37,7 @@ MIN_PAGES = 5
 BROADCAST_HOSTS = 10_000
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)
+    r"""<!--.*?(?:-->|\Z)|<svg\b[^>]*/>
     |<(?P<raw>script|style|noscript|template|title|textarea|iframe|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*)>
     |<[!?/][^>]*>""",
@@ -55,11 +55,30 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
 
+def _area(name: str, names: str, around: str) -> str:
+    """The part of the page that an element is in, given its class names and the part around it.
+
+    A tag or a whole class name such as ``comments`` settles that an element and
+    all in it are aside. Where only part of a class name says so, as in
+    ``with-sidebar``, the element may be a frame around the page, and an article
+    in it still counts.
+    """
+    if around == "aside" or name in _ASIDE and not (name == "header" and around == "main"):
+        return "aside"
+    if name in ("html", "body"):
+        return around
+    if name != "main" and any(map(_ASIDE_NAMES.fullmatch, names.split())):
+        return "aside"
+    if name in _MAIN:
+        return "main"
+    return "frame" if _ASIDE_NAMES.search(names) else around
+
+
 def page_blocks(html: str | None) -> list[tuple[bool, str, str]]:
     """``(in_article, path, text)`` of each block of text outside menus, notices and the like, in page order."""
     html = html or ""
     blocks: list[tuple[bool, str, str]] = []
-    # Open elements with the part of the page that each one is in: "" for the page at large, "main" or "aside".
+    # Open elements with the part of the page that each one is in: "" for the page at large, "main", "aside" or "frame".
     around: list[tuple[str, str, str]] = []
     parts: list[str] = []
 
@@ -67,7 +86,7 @@ def page_blocks(html: str | None) -> list[tuple[bool, str, str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         area = around[-1][2] if around else ""
-        if text and area != "aside":
+        if text and area not in ("aside", "frame"):
             blocks.append((area == "main", "/".join(path for _, path, _ in around if path), text))
 
     at = 0
@@ -90,10 +109,7 @@ def page_blocks(html: str | None) -> list[tuple[bool, str, str]]:
                 around.pop()
             area = around[-1][2] if around else ""
             names = " ".join("".join(m) for m in _NAMED.findall(tag["more"] or ""))
-            if name not in ("html", "body") and (_ASIDE_NAMES.search(names) or name in _ASIDE and not (name == "header" and area == "main")):
-                area = "aside"
-            elif name in _MAIN:
-                area = "main"
+            area = _area(name, names, area)
             around.append((name, f"{name}.{names}" if names else name, area))
     parts.append(html[at:])
     finish()
@@ -150,7 +166,9 @@ def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``; the text is empty where there is none.
 
     White space within a block becomes one space, and blocks are joined by
-    line feeds in page order. A null page is read as empty, and pages without
+    line feeds in page order. Without an article or main element, the texts of
+    the host's template are left out: those that always fill a place of their
+    own, told by its elements and their class names. A null page is read as empty, and pages without
     an address share a host of their own. Of rows that repeat a page, each
     gets its text. Other columns are not read.
     """
