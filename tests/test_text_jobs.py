@@ -12,6 +12,7 @@ from trigon.operators import lines as ln
 from trigon.plans import edge_list_jobs as ej
 from trigon.plans import line_reports as lr
 from trigon.plans import triangle_job as tj
+from trigon.sources.text_files import numbered_lines, qualified, with_places
 
 JOBS = [
     (ej.read_edge_list_string, ej.READ_EDGE_LIST_STRING_SQL),
@@ -137,3 +138,21 @@ def test_read_lines_keeps_relative_names_and_raw_lines(spark, tmp_path):
     assert got == sorted(
         [("a b/c+d/x%1.txt", "one\r"), ("a b/c+d/x%1.txt", ""), ("a b/c+d/x%1.txt", "two"), ("top.txt", "é"), ("top.txt", "中 文")]
     )
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    texts = {"a b+c.txt": [f"line {i} é" for i in range(400)], "sub/empty.txt": [], "sub/blanks.txt": ["", "x\r", "", ""], "one.txt": ["only"]}
+    (tmp_path / "sub").mkdir()
+    for name, lines in texts.items():
+        # The last line of one file has no line feed.
+        (tmp_path / name).write_bytes(("\n".join(lines) + ("\n" if lines and name != "one.txt" else "")).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        placed = with_places(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(str(tmp_path)))
+        assert placed.where("file_path like '%txt'").select("split_start").distinct().count() > 5
+        got = numbered_lines(placed, qualified(spark, str(tmp_path))).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
+    assert sorted(map(tuple, got)) == sorted(want)

@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trigon.operators import remote_append as ra
+from trigon.session import stored
 from trigon.sources import storage
 from trigon.sources.edge_list import STRING_IDS, parse_edge_list, quarantine_lines
-from trigon.sources.text_files import qualified
+from trigon.sources.text_files import numbered_lines, qualified, with_places
 from trigon.streaming.common import committed_batches, read_batches, run_until_caught_up, write_batch_once
 
 DECISIONS = T.StructType(
@@ -75,46 +76,24 @@ def target_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     return ra.target_lines(spark, store_dir)
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """``(file_name, line_no, value)`` from whole-file rows ``(value, file_path)``.
-
-    A line feed ends a line; a final line feed does not start another line.
-    ``file_name`` is the path relative to ``root``.
-    """
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    located = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
-    per_file = files.select(
-        F.substring(located, len(root) + 2, 1 << 30).alias("file_name"),
-        F.when(text == "", F.array()).otherwise(F.split(body, "\n", -1)).alias("lines"),
-    )
-    return per_file.select("file_name", F.posexplode("lines").alias("pos", "value")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
-    )
-
-
 def run_edge_file_ingest(spark: SparkSession, watch_dir: str, store_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Parse edge-list files as they land under ``watch_dir``; store arcs and quarantined lines.
 
-    Each file is read whole, so its lines keep their numbers; Spark's file
-    source records which files were processed, so each file is ingested once
-    across restarts.
+    Large files are read in splits by many tasks, and their lines keep their
+    numbers. Spark's file source records which files were processed, so each
+    file is ingested once across restarts.
     """
     storage.make_folder(spark, watch_dir)
     root = qualified(spark, watch_dir)
-    files = (
-        spark.readStream.option("recursiveFileLookup", "true")
-        .text(watch_dir, wholetext=True)
-        .select("value", F.col("_metadata.file_path").alias("file_path"))
-    )
-    lines = file_lines(files, root)
+    files = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(watch_dir)
     keep = ("file_name", "line_no")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(parse_edge_list(batch, STRING_IDS, keep), f"{store_dir}/arcs", batch_id)
-        write_batch_once(quarantine_lines(batch, STRING_IDS, keep), f"{store_dir}/quarantine", batch_id)
+        lines = stored(numbered_lines(batch, root), "landed_lines")
+        write_batch_once(parse_edge_list(lines, STRING_IDS, keep), f"{store_dir}/arcs", batch_id)
+        write_batch_once(quarantine_lines(lines, STRING_IDS, keep), f"{store_dir}/quarantine", batch_id)
 
-    return run_until_caught_up(lines.writeStream.foreachBatch(publish), checkpoint_dir)
+    return run_until_caught_up(with_places(files).writeStream.foreachBatch(publish), checkpoint_dir)
 
 
 def read_ingested_arcs(spark: SparkSession, store_dir: str) -> DataFrame:
