@@ -15,6 +15,8 @@ Everything is made of DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ STRONG = {
 #: Kinds that are reported only beside others: an identifier with a secret.
 WEAK = {
     "identifier": (r"""(?i)\b(user(name)?|login|account|client_id|key_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]+)""", 3, 3),
-    "secret": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,200}[0-9])(?=[0-9a-z+/_-]{0,200}[A-Z])[A-Za-z0-9+/_-]{20,200}={0,2}(?![A-Za-z0-9+/_=-])", 0, 20),
+    "secret": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])", 0, 20),
     "endpoint": (r"(?i)\b(https?|jdbc:[a-z]+|postgres(ql)?|mysql|mongodb|redis|amqp|s3|ssh|ftp)://[^\s\"'<>]+", 0, 8),
 }
 #: The part that each kind plays in a credential.
@@ -38,6 +40,13 @@ ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "identifie
 KINDS = [*STRONG, *WEAK]
 #: Characters between the starts of two parts of one credential, at most.
 SCOPE = 300
+#: Matches of a text whose places are found in one go.
+RUN = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -53,16 +62,30 @@ def _matches(text: Column, kind: str) -> Column:
         F.arrays_zip(F.split(text, pattern).alias("between"), found.alias("match"), counted.alias("part")),
         lambda x: F.struct(F.length(x["between"]).alias("gap"), F.length(x["match"]).alias("size"), F.length(x["part"]).alias("part")),
     )
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,part:int>>")
     number = F.lit(KINDS.index(kind))
 
-    def add(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + x["gap"]
-        one = F.struct(start.alias("start"), number.alias("kind"), (start + x["size"]).alias("end"), x["part"].alias("part"))
-        return F.concat(done, F.array(one))
+    def place(matches: Column, start: Column) -> Column:
+        """Places of a few matches. Each step copies what it has so far, hence only a few."""
+        none = F.array().cast("array<struct<start:int,kind:int,end:int,part:int>>")
+
+        def add(done: Column, x: Column) -> Column:
+            at = F.coalesce(F.get(done, F.size(done) - 1)["end"], start) + x["gap"]
+            return F.concat(done, F.array(F.struct(at.alias("start"), number.alias("kind"), (at + x["size"]).alias("end"), x["part"].alias("part"))))
+
+        return F.aggregate(matches, none, add)
+
+    def place_all(matches: Column) -> Column:
+        firsts = F.when(F.size(matches) > 0, F.sequence(F.lit(1), F.size(matches), F.lit(RUN))).otherwise(F.array().cast("array<int>"))
+        return _once(F.transform(firsts, lambda i: F.slice(matches, i, RUN)), place_runs)
+
+    def place_runs(runs: Column) -> Column:
+        lengths = F.transform(runs, lambda r: F.aggregate(r, F.lit(0), lambda n, x: n + x["gap"] + x["size"]))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.get(done, F.size(done) - 1) + n)))
+        return _once(starts, lambda at: F.flatten(F.transform(runs, lambda r, i: place(r, F.get(at, i)))))
 
     # The last piece of text has no match behind it, and so a null size.
-    placed = F.aggregate(F.filter(sizes, lambda x: x["size"].isNotNull()), none, add)
+    whole = F.filter(sizes, lambda x: x["size"].isNotNull())
+    placed = _once(whole, place_all)
     kept = F.filter(placed, lambda m: m["part"] >= least)
     return F.transform(kept, lambda m: F.struct(m["start"], m["kind"], m["end"]))
 
@@ -74,6 +97,20 @@ def _joined(spans: Column) -> Column:
     return F.array_join(text, ",")
 
 
+def _same_text(a: str, b: str) -> Column:
+    return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.hash") == F.col(f"{b}.hash"))
+
+
+def _without_overlaps(parts: DataFrame) -> DataFrame:
+    """Leave out the weak parts that overlap a strong one. Parts meet in the scopes that they cover."""
+    scopes = F.sequence(F.floor(F.col("m.start") / SCOPE), F.floor((F.col("m.end") - 1) / SCOPE))
+    covered = parts.select("id", "hash", "m", F.explode(scopes).alias("scope"))
+    weak, strong = covered.where(F.col("m.kind") >= len(STRONG)).alias("a"), covered.where(F.col("m.kind") < len(STRONG)).alias("b")
+    overlap = (F.col("b.m.start") < F.col("a.m.end")) & (F.col("a.m.start") < F.col("b.m.end"))
+    hidden = weak.join(strong, _same_text("a", "b") & (F.col("a.scope") == F.col("b.scope")) & overlap).select("a.id", "a.hash", "a.m")
+    return parts.alias("a").join(hidden.distinct().alias("b"), _same_text("a", "b") & (F.col("a.m") == F.col("b.m")), "left_anti")
+
+
 def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts that complementary ones stand beside: ``(id, hash, weak)``.
 
@@ -82,14 +119,14 @@ def _linked(parts: DataFrame) -> DataFrame:
     needs both.
     """
     role = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (i, ROLES[k])]), F.col("m.kind"))
-    own = parts.select("id", "hash", "m", role.alias("role"), F.floor(F.col("m.start") / SCOPE).alias("scope")).distinct()
+    apart = _without_overlaps(parts.distinct())
+    own = stored(apart.select("id", "hash", "m", role.alias("role"), F.floor(F.col("m.start") / SCOPE).alias("scope")), "credential_scopes")
     weak = own.where(F.col("m.kind") >= len(STRONG)).withColumn("near", F.explode(F.array(*[F.col("scope") + i for i in (-1, 0, 1)])))
     a, b = weak.alias("a"), own.alias("b")
     reach = F.abs(F.col("a.m.start") - F.col("b.m.start")) <= SCOPE
     met = a.join(
         b,
-        F.col("a.id").eqNullSafe(F.col("b.id"))
-        & (F.col("a.hash") == F.col("b.hash"))
+        _same_text("a", "b")
         & (F.col("a.near") == F.col("b.scope"))
         & (F.col("a.role") != F.col("b.role"))
         & reach,
@@ -121,9 +158,8 @@ def credential_spans(docs: DataFrame) -> DataFrame:
         F.concat(*[_matches(text, k) for k in STRONG]).alias("strong"),
         F.concat(*[_matches(text, k) for k in WEAK]).alias("all_weak"),
     )
-    apart = F.filter("all_weak", lambda w: ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    found = stored(scanned.select("id", "hash", "strong", F.concat("strong", apart).alias("parts")), "credential_parts")
-    several = found.where((F.size("parts") > 1) & (F.size("parts") > F.size("strong")))
+    found = stored(scanned, "credential_parts")
+    several = found.where((F.size("all_weak") > 0) & (F.size("strong") + F.size("all_weak") > 1)).withColumn("parts", F.concat("strong", "all_weak"))
     linked = _linked(several.select("id", "hash", F.explode("parts").alias("m"))).withColumnsRenamed({"id": "_id", "hash": "_hash"})
     joined = found.join(linked, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left")
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
