@@ -1,9 +1,10 @@
 import os
 import struct
+from dataclasses import replace
 
 import pytest
 
-from trigon.llm.sentence_pieces import BYTE, CONTROL, NORMAL, UNKNOWN, PieceTokenizer, decoded, default_model, encoded_documents, parse_model
+from trigon.llm.sentence_pieces import BYTE, CONTROL, KEEP_SPACES, NORMAL, UNKNOWN, PieceTokenizer, decoded, default_model, encoded_documents, parse_model
 
 TEXTS = ["", " ", "  two  spaces ", "a\n\n b\t", "<s> <unk> <0x0A>", "日本 🎉 é", "x" * 300, "the cat and the hat\nthe end", "a\x00b"]
 
@@ -45,3 +46,26 @@ def test_documents_round_trip(make_docs):
     assert all(r["same_ids"] and r["restored"] and r["back"] == (r["text"] or "") for r in got)
     assert encoded_documents(docs.limit(0), default_model()).collect() == []
     assert os.path.exists(default_model())
+
+
+def test_words_that_differ_get_the_ids_of_the_library():
+    import sentencepiece
+
+    data = open(default_model(), "rb").read()
+    model = parse_model(data)
+    # A model with two pieces swapped, made up for the test, stands for a fault in the rebuilt tokenizer.
+    at = {p: i for i, (p, *_) in enumerate(model.pieces)}
+    swapped = list(model.pieces)
+    swapped[at["▁the"]], swapped[at["▁and"]] = swapped[at["▁and"]], swapped[at["▁the"]]
+    library = sentencepiece.SentencePieceProcessor(model_proto=data)
+    own = PieceTokenizer(replace(model, pieces=tuple(swapped)), sentencepiece.SentencePieceProcessor(model_proto=data + KEEP_SPACES))
+    texts = ["see the hat", "see a hat", "a ▁ marker"]
+    ids, same, restored = own.checked(texts)
+    assert [x.tolist() for x in ids] == library.encode(texts)
+    assert same == [False, True, True] and restored == [False, True, False]
+
+
+def test_every_text_is_checked_without_whole_text_audits(make_docs):
+    docs = make_docs([(i, t) for i, t in enumerate(TEXTS)] + [(50, None)])
+    got = encoded_documents(docs, default_model(), audit_every=1 << 40).select("pieces.*").collect()
+    assert all(r["same_ids"] and r["restored"] for r in got)

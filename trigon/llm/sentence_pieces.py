@@ -5,8 +5,8 @@ its marker for spaces, its pieces with their scores and its byte fallback are
 rebuilt as a ``tokenizers`` pipeline, which encodes batches on several
 threads. Both kinds of model are supported: unigram models use the scores
 themselves, and for BPE models the scores give the order of the merges. The
-SentencePiece library encodes a share of the texts too, so that any difference
-between the two shows up in the result.
+SentencePiece library encodes each different word too, and a share of the whole
+texts. Where the two differ its ids are taken, and the result says so.
 """
 
 from __future__ import annotations
@@ -31,11 +31,13 @@ from trigon.llm.corpus import in_batches, read_corpus_table
 MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-#: One text in so many is also encoded by the SentencePiece library.
+#: One text in so many is also encoded as a whole by the SentencePiece library.
 AUDIT_EVERY = 20
 #: A worker forgets the words it has encoded once they are more than this.
 KNOWN_UNITS = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
+#: Added to a model file, turns off its normaliser's fields 3 and 4: a space in front, and the removal of extra spaces.
+KEEP_SPACES = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -116,10 +118,12 @@ class PieceTokenizer:
 
     Where no piece reaches across the start of a word or a line feed, as in
     ordinary models, texts are cut there and each different word is encoded
-    once and remembered. The ids are the same either way.
+    once and remembered. The ids are the same either way. With ``library``, a
+    SentencePiece processor that puts no space in front of texts, each word is
+    checked when it is first encoded, and those that differ get its ids.
     """
 
-    def __init__(self, model: Model):
+    def __init__(self, model: Model, library=None):
         from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
         if model.treat_whitespace_as_suffix or not model.escape_whitespaces:
@@ -127,6 +131,9 @@ class PieceTokenizer:
         if any(kind == USER_DEFINED for *_, kind in model.pieces):
             raise ValueError("models with user-defined symbols are not supported")
         self.known: dict[str, list[int]] = {}
+        self.library = library
+        self.differing: set[str] = set()
+        self.not_restored: set[str] = set()
         self.prefix = MARKER if model.add_dummy_prefix else ""
         unknown = next(i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN)
         has_bytes = any(kind == BYTE for *_, kind in model.pieces)
@@ -156,15 +163,38 @@ class PieceTokenizer:
             text = self.normalizer.normalize_str(text)
         return self.prefix + text.replace(" ", MARKER) if text else ""
 
+    def _check(self, units: list[str]) -> None:
+        """Compare the ids of new words with the library's, and the words with what their ids decode to."""
+        words = [unit.replace(MARKER, " ") for unit in units]
+        for unit, ids in zip(units, self.library.encode(words)):
+            if self.known[unit] != ids:
+                self.known[unit] = ids
+                self.differing.add(unit)
+        back = self.backend.decode_batch([self.known[unit] for unit in units], skip_special_tokens=False)
+        self.not_restored.update(unit for unit, word, text in zip(units, words, back) if word != text)
+
+    def checked(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
+        """The piece ids of each text, whether the library finds the same, and whether they decode to the text."""
+        ids, units = self._encoded(texts)
+        same = [self.differing.isdisjoint(x) for x in units]
+        plain = ["".join(x)[len(self.prefix) :].replace(MARKER, " ") for x in units]
+        return ids, same, [p == text and self.not_restored.isdisjoint(x) for p, text, x in zip(plain, texts, units)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of each text."""
+        return self._encoded(texts)[0]
+
+    def _encoded(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[str]]]:
         units = [self.units(self.normalise(text)) for text in texts]
         if len(self.known) > KNOWN_UNITS:
-            self.known.clear()
+            for remembered in (self.known, self.differing, self.not_restored):
+                remembered.clear()
         new = list(set(chain.from_iterable(units)) - self.known.keys())
         encoded = self.backend.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((unit, e.ids) for unit, e in zip(new, encoded))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, x)), np.int32) for x in units]
+        if self.library:
+            self._check(new)
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, x)), np.int32) for x in units], units
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each list of piece ids, without the space that encoding puts in front."""
@@ -177,22 +207,19 @@ def tokenizers_of(data: bytes):
     """The rebuilt tokenizer of a model file and the SentencePiece library's own; a worker builds them once."""
     import sentencepiece
 
-    return PieceTokenizer(parse_model(data)), sentencepiece.SentencePieceProcessor(model_proto=data)
+    words = sentencepiece.SentencePieceProcessor(model_proto=data + KEEP_SPACES)
+    return PieceTokenizer(parse_model(data), words), sentencepiece.SentencePieceProcessor(model_proto=data)
 
 
 def _encode_batch(texts: list[str | None], data: bytes, audit_every: int) -> pa.Array:
-    """Piece ids of each text and, for the audited ones, whether both libraries agree and decoding restores the text."""
+    """Piece ids of each text, whether both libraries agree on them, and whether decoding restores the text."""
     own, library = tokenizers_of(data)
     filled = [t or "" for t in texts]
-    ids = own.encode(filled)
+    ids, same, restored = own.checked(filled)
     audited = [i for i, t in enumerate(filled) if zlib.crc32(t.encode()) % audit_every == 0]
-    theirs = library.encode([filled[i] for i in audited], num_threads=-1)
-    decoded = own.decode([ids[i] for i in audited])
-    same: list[bool | None] = [None] * len(texts)
-    restored: list[bool | None] = [None] * len(texts)
-    for i, other, text in zip(audited, theirs, decoded):
-        same[i] = ids[i].tolist() == other
-        restored[i] = text == filled[i]
+    for i, other in zip(audited, library.encode([filled[i] for i in audited], num_threads=-1)):
+        if ids[i].tolist() != other:
+            ids[i], same[i] = np.array(other, np.int32), False
     # Built from whole arrays, as a Python object for each id would take many times the memory.
     offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
@@ -203,9 +230,9 @@ def encoded_documents(docs: DataFrame, model_path: str, audit_every: int = AUDIT
     """``(row, pieces)`` for every row of ``docs``: its own columns, and the piece ids of its whole text.
 
     ``pieces.same_ids`` says whether the SentencePiece library finds the same
-    ids, and ``pieces.restored`` whether decoding gives the text back; both are
-    null for the texts that are not audited, which a checksum of the text
-    decides. Decoding can't restore a text that holds the space marker itself.
+    ids for each word, and for the whole text if a checksum selects it. If not,
+    the ids are the library's. ``pieces.restored`` says whether decoding gives
+    the text back, which it can't if the text holds the space marker itself.
     A null text has no ids. The model file is read where the job is started
     and sent along; such files have a few megabytes at most.
     """
