@@ -152,6 +152,27 @@ def test_append_stream_appends_each_accepted_request_once(spark, tmp_path):
     assert rejected == [(3, "unknown_target"), (4, "inactive_target")]
 
 
+def test_append_stream_touches_only_the_requests_of_a_batch(spark, tmp_path):
+    from trigon.sources.tables import APPEND_REQUESTS_SCHEMA, TARGETS_SCHEMA
+    from trigon.streaming import record_streams as rs
+
+    targets = spark.createDataFrame([(10, "dn-1", "/a", None, at(-9), True)], TARGETS_SCHEMA)
+    src, store, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    stream = spark.readStream.schema(APPEND_REQUESTS_SCHEMA).option("recursiveFileLookup", "true")
+    for first, last in [(0, 500), (498, 503)]:
+        rows = [(i, 10, "a", f"line {i}", 1, at(first), at(first + 0.1)) for i in range(first, last)]
+        spark.createDataFrame(rows, APPEND_REQUESTS_SCHEMA).write.parquet(f"{src}/from-{first}")
+        query = rs.run_append_stream(stream.parquet(src), targets, store, ckpt)
+    state = max((p["stateOperators"][0] for p in query.recentProgress if p["numInputRows"]), key=lambda s: s["numRowsTotal"])
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (5, 503)
+
+    # A batch whose decisions were stored before the stop, and whose progress was not, is replayed.
+    (tmp_path / "ckpt" / "commits" / "1").unlink()
+    (tmp_path / "ckpt" / "commits" / ".1.crc").unlink(missing_ok=True)
+    rs.run_append_stream(stream.parquet(src), targets, store, ckpt)
+    assert sorted(r.value for r in rs.target_lines(spark, store).collect()) == sorted(f"line {i}" for i in range(503))
+
+
 def test_edge_file_ingest_numbers_lines_and_quarantines(spark, tmp_path):
     from trigon.streaming import record_streams as rs
 

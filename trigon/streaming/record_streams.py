@@ -32,6 +32,18 @@ INGESTED = T.StructType(
 )
 
 
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """One row per request that a micro-batch updates, with the earliest row of the batch it first came in.
+
+    All rows of a batch have the same ``current_timestamp``, also when it is
+    replayed, so ``is_new`` is true in just that first batch. What came before
+    lies in Spark's state store, where a batch touches only its own requests.
+    """
+    arrived = requests.select("request_id", F.struct(F.current_timestamp().alias("batch_at"), "received_at", "target_id", "origin", "value").alias("row"))
+    first = arrived.groupBy("request_id").agg(F.min("row").alias("row"), F.max("row.batch_at").alias("last_batch_at"))
+    return first.select("request_id", "row.received_at", "row.target_id", "row.origin", "row.value", (F.col("row.batch_at") == F.col("last_batch_at")).alias("is_new"))
+
+
 def run_append_stream(requests: DataFrame, targets: DataFrame, store_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append each streamed request's line to its target once, across batches and restarts.
 
@@ -40,18 +52,23 @@ def run_append_stream(requests: DataFrame, targets: DataFrame, store_dir: str, c
     request decided by an earlier batch is ignored. Accepted lines are then
     appended per target. Both outputs are keyed by the batch id, so a
     replayed batch neither decides nor appends anything twice.
+
+    The ids of all requests stay in the state store. Where they outgrow the
+    memory of the executors, set ``spark.sql.streaming.stateStore.providerClass``
+    to Spark's RocksDB provider before the first start.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decided_before = read_batches(spark, f"{store_dir}/decisions", DECISIONS, below=batch_id).select("request_id")
-        fresh = ra.decide(batch, targets).join(decided_before, "request_id", "left_anti")
-        decisions = spark.read.schema(DECISIONS).parquet(write_batch_once(fresh, f"{store_dir}/decisions", batch_id))
+        if batch_id in committed_batches(batch.sparkSession, f"{store_dir}/decisions"):
+            # A replay: the decisions stand, but the state store still has to see every row.
+            batch.write.format("noop").mode("overwrite").save()
+        fresh = ra.decide(batch.where("is_new"), targets)
+        decisions = batch.sparkSession.read.schema(DECISIONS).parquet(write_batch_once(fresh, f"{store_dir}/decisions", batch_id))
         accepted = decisions.where(F.col("reason").isNull())
         lines = accepted.select("target_id", F.coalesce("value", F.lit("")).alias("value"))
         write_batch_once(lines, f"{store_dir}/lines", batch_id, fmt="text", partition_by="target_id")
 
-    return run_until_caught_up(requests.writeStream.foreachBatch(publish), checkpoint_dir)
+    return run_until_caught_up(first_arrivals(requests).writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
 
 
 def read_accepted(spark: SparkSession, store_dir: str) -> DataFrame:
