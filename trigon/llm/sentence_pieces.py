@@ -34,7 +34,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: One text in so many is also encoded as a whole by the SentencePiece library.
 AUDIT_EVERY = 20
 #: A worker forgets the words it has encoded once they are more than this.
-KNOWN_UNITS = 200_000
+KNOWN_UNITS = 500_000
 MODEL_FILE = "piece_bpe_32k.model"
 #: Added to a model file, turns off its normaliser's fields 3 and 4: a space in front, and the removal of extra spaces.
 KEEP_SPACES = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
@@ -138,7 +138,7 @@ class PieceTokenizer:
         unknown = next(i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN)
         has_bytes = any(kind == BYTE for *_, kind in model.pieces)
         # These pieces never stand for text: with a space in front, which no normalised text has, they can't match.
-        names = [f" {p}" if kind in (UNKNOWN, CONTROL, UNUSED) else p for p, _, kind in model.pieces]
+        self.pieces = names = [f" {p}" if kind in (UNKNOWN, CONTROL, UNUSED) else p for p, _, kind in model.pieces]
         if model.model_type == BPE:
             ids = {p: i for i, p in enumerate(names)}
             core = models.BPE(ids, _merges(model), unk_token=names[unknown], fuse_unk=True, byte_fallback=has_bytes)
@@ -166,19 +166,26 @@ class PieceTokenizer:
     def _check(self, units: list[str]) -> None:
         """Compare the ids of new words with the library's, and the words with what their ids decode to."""
         words = [unit.replace(MARKER, " ") for unit in units]
-        for unit, ids in zip(units, self.library.encode(words)):
+        for unit, ids in zip(units, self.library.encode(words, num_threads=1)):
             if self.known[unit] != ids:
                 self.known[unit] = ids
                 self.differing.add(unit)
-        back = self.backend.decode_batch([self.known[unit] for unit in units], skip_special_tokens=False)
-        self.not_restored.update(unit for unit, word, text in zip(units, words, back) if word != text)
+        # Pieces that spell the word out restore it; only words with bytes or unknown characters are left to decode.
+        spelled = self.pieces.__getitem__
+        rest = [(unit, word) for unit, word in zip(units, words) if "".join(map(spelled, self.known[unit])) != unit]
+        back = self.backend.decode_batch([self.known[unit] for unit, _ in rest], skip_special_tokens=False)
+        self.not_restored.update(unit for (unit, word), text in zip(rest, back) if word != text)
 
     def checked(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
         """The piece ids of each text, whether the library finds the same, and whether they decode to the text."""
         ids, units = self._encoded(texts)
-        same = [self.differing.isdisjoint(x) for x in units]
-        plain = ["".join(x)[len(self.prefix) :].replace(MARKER, " ") for x in units]
-        return ids, same, [p == text and self.not_restored.isdisjoint(x) for p, text, x in zip(plain, texts, units)]
+        same = [not self.differing or self.differing.isdisjoint(x) for x in units]
+        kept = [self._keeps(text) and (not self.not_restored or self.not_restored.isdisjoint(x)) for text, x in zip(texts, units)]
+        return ids, same, kept
+
+    def _keeps(self, text: str) -> bool:
+        """Whether the normaliser changes nothing but spaces into markers."""
+        return MARKER not in text and (not self.normalizer or self.normalizer.normalize_str(text) == text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of each text."""
