@@ -1,5 +1,6 @@
 """PageRank, mutual components, merged names, file checksums and ties, against small direct computations."""
 
+import collections
 import random
 
 import numpy as np
@@ -80,3 +81,36 @@ def test_equal_adamic_adar_scores_rank_by_candidate(spark):
         edges |= {(1, hub), (5, hub)} | {(hub, hub + i) for i in range(1, 8)}
     rows = sim.adamic_adar_recommendations(spark.createDataFrame(sorted(edges), "u bigint, v bigint"), 3).where("id = 1").orderBy("rank").collect()
     assert [r.candidate for r in rows] == [5, 9, 101]
+
+
+@pytest.mark.parametrize("busy_part", [64, 10**9])
+def test_recommendations_are_exact_without_pairing_the_neighbours_of_hubs(spark, monkeypatch, busy_part):
+    rng = random.Random(5)
+    edges = {tuple(sorted(rng.sample(range(60), 2))) for _ in range(90)} | {(i, 1000) for i in range(0, 300)} | {(i, 2000) for i in range(40, 400, 3)}
+    edges |= {(500, 501), (501, 502), (1000, 2000)}
+    links = collections.defaultdict(set)
+    for a, b in edges:
+        links[a].add(b)
+        links[b].add(a)
+    made, pairs_of = [], sim.pairs_within_groups
+
+    def counted(*args, **named):
+        pairs = pairs_of(*args, **named)
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(sim, "HUBS", 4, raising=False)
+    monkeypatch.setattr(sim, "BUSY_PART", busy_part, raising=False)
+    monkeypatch.setattr(sim, "pairs_within_groups", counted)
+    frame = spark.createDataFrame(sorted(edges), "u bigint, v bigint")
+    for recommend, term in ((sim.friend_recommendations, lambda d: 1),):
+        want = {}
+        for x in links:
+            score = collections.Counter()
+            for w in links[x]:
+                for y in links[w] - links[x] - {x}:
+                    score[y] += term(len(links[w]))
+            for rank, (y, n) in enumerate(sorted(score.items(), key=lambda s: (-round(s[1], 12), s[0]))[:10], 1):
+                want[x, rank] = (y, pytest.approx(n))
+        assert {(r[0], r[1]): (r[2], r[3]) for r in recommend(frame).collect()} == want
+    assert max(made) < 2000
