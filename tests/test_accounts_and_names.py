@@ -1,6 +1,7 @@
 """PageRank, mutual components, merged names, file checksums and ties, against small direct computations."""
 
 import collections
+import math
 import random
 
 import numpy as np
@@ -103,7 +104,7 @@ def test_recommendations_are_exact_without_pairing_the_neighbours_of_hubs(spark,
     monkeypatch.setattr(sim, "BUSY_PART", busy_part, raising=False)
     monkeypatch.setattr(sim, "pairs_within_groups", counted)
     frame = spark.createDataFrame(sorted(edges), "u bigint, v bigint")
-    for recommend, term in ((sim.friend_recommendations, lambda d: 1),):
+    for recommend, term in ((sim.friend_recommendations, lambda d: 1), (sim.adamic_adar_recommendations, lambda d: 1 / math.log(d))):
         want = {}
         for x in links:
             score = collections.Counter()
