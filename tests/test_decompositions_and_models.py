@@ -72,6 +72,31 @@ def test_core_and_truss_numbers_match_peeling(spark, seed):
     assert trusses == peel_trusses(pairs)
 
 
+@pytest.mark.parametrize("kind", ["core", "truss"])
+def test_late_rounds_count_only_what_can_still_fall(spark, monkeypatch, kind):
+    # Values fall one by one from both ends of a strip, while the complete groups of five are settled from the start.
+    strip = [(i, i + 1) for i in range(12)]
+    if kind == "truss":
+        strip += [(i, tip) for i in range(13) for tip in (50, 51)]
+    groups = [(g + a, g + b) for g in range(100, 300, 10) for a in range(5) for b in range(a + 1, 5)]
+    recounts = []
+    stored = peeling.stored
+
+    def noted(df, name):
+        out = stored(df, name)
+        if name == "peeling_recounts":
+            recounts.append(out.count())
+        return out
+
+    monkeypatch.setattr(peeling, "stored", noted)
+    edges = spark.createDataFrame(strip + groups, "u bigint, v bigint")
+    if kind == "core":
+        assert {r.id: r.core for r in peeling.core_numbers(edges).collect()} == peel_cores(strip + groups)
+    else:
+        assert {(r.u, r.v): r.truss for r in peeling.truss_numbers(edges).collect()} == peel_trusses(strip + groups)
+    assert len(recounts) > 2 and max(recounts) <= 8
+
+
 def exact(con, sql):
     return con.sql(sql).fetchall()
 
