@@ -12,6 +12,8 @@ from trigon.operators.communities import communities, modularity
 from trigon.operators.edge_sets import impact_per_set
 from trigon.operators.sketches import sampled_triangle_estimate
 from trigon.plans import edge_list_jobs as ej
+from trigon.session import checkpoint_root
+from trigon.sources.storage import list_subfolders
 
 
 def test_planted_groups_are_found_around_a_hub(spark):
@@ -54,6 +56,18 @@ def test_reach_counts_what_a_search_finds(spark):
     assert all(abs(got[k] - n) <= 0.1 * n for k, n in want.items())
 
 
+def test_what_a_busy_vertex_reaches_is_not_copied_to_those_linked_to_it(spark):
+    links = [(0, i) for i in range(1, 3001)] + [(i, 0) for i in range(5000, 5300)] + [(5000, 6000)]
+    root = checkpoint_root(spark)
+    earlier = set(list_subfolders(spark, root))
+    got = {(r.id, r.steps): r.n_reached_estimate for r in influence.reach(spark.createDataFrame(links, "src bigint, dst bigint")).collect()}
+    assert got.keys() == {(i, k) for i in [0, *range(5000, 5300)] for k in (1, 2, 3)}
+    assert round(got[5000, 1]) == 2 and round(got[5001, 1]) == 1
+    assert all(abs(got[i, 2] - 3001) < 300 for i in range(5000, 5300))
+    (second,) = [f for f in list_subfolders(spark, root) if f.startswith("reached_2-") and f not in earlier]
+    assert spark.read.parquet(f"{root}/{second}").where("length(sketch) > 2000").count() == 1
+
+
 def test_each_edge_set_is_judged_alone(spark):
     rng = random.Random(6)
     draw = lambda n: {tuple(sorted(rng.sample(range(18), 2))) for _ in range(n)}
