@@ -2,10 +2,12 @@
 link prediction against a one-feature baseline on held-out pairs."""
 
 import collections
+import itertools
 import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import scale_dir
 from trigon.operators import graph as g
@@ -13,6 +15,7 @@ from trigon.operators import link_prediction as lp
 from trigon.operators import peeling
 from trigon.plans import approx_reports as ar
 from trigon.plans.prediction_reports import LINK_CUTOFF
+from trigon.session import stored_by
 from trigon.sources.tables import read_arcs
 
 
@@ -72,6 +75,31 @@ def test_core_and_truss_numbers_match_peeling(spark, seed):
     assert trusses == peel_trusses(pairs)
 
 
+def test_rows_stored_by_a_column_stay_in_place_when_joined_by_it(spark):
+    rows = spark.range(2000).selectExpr("id % 50 as k", "id as i").unionByName(spark.createDataFrame([(None, 1)], "k bigint, i bigint"))
+    kept, sizes = stored_by(rows, "rows", "k"), stored_by(rows.groupBy("k").count(), "sizes", "k")
+    joined = kept.hint("merge").join(sizes, "k").groupBy("k").agg(F.sum("count").alias("n"))
+    assert {tuple(r) for r in joined.collect()} == {(k, 1600) for k in range(50)}
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 2001
+    assert stored_by(rows.limit(0), "none", "k").collect() == []
+
+
+def test_core_rounds_tell_only_of_vertices_that_fell(spark, monkeypatch):
+    # A chain falls from its ends; the clique beside it never does.
+    pairs = [(i, i + 1) for i in range(100, 112)] + list(itertools.combinations(range(20), 2))
+    news, after_news = [], peeling._after_news
+
+    def noted(cores, told):
+        news.append(told.count())
+        return after_news(cores, told)
+
+    monkeypatch.setattr(peeling, "_after_news", noted, raising=False)
+    assert {r.id: r.core for r in peeling.core_numbers(spark.createDataFrame(pairs, "u bigint, v bigint")).collect()} == peel_cores(pairs)
+    assert news[0] == 2 * len(pairs)
+    assert len(news) > 2 and max(news[1:]) <= 4
+
+
 @pytest.mark.parametrize("kind", ["core", "truss"])
 def test_late_rounds_count_only_what_can_still_fall(spark, monkeypatch, kind):
     # Values fall one by one from both ends of a strip, while the complete groups of five are settled from the start.
