@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import scale_dir
+from trigon.operators import strong_components as strong
 from trigon.operators.strong_components import strong_components
 from trigon.plans import account_reports as acc
 
@@ -54,3 +55,15 @@ def test_self_links_nulls_and_empty_tables(spark):
 def test_report_matches_its_sql(spark):
     tables = scale_dir("sf0.001")
     assert_same(acc.strongly_connected_components(spark, tables), duckdb_over(tables), acc.STRONGLY_CONNECTED_COMPONENTS_SQL)
+
+
+def test_the_largest_component_is_gathered_before_links_are_shortened(spark):
+    rng = random.Random(9)
+    dense = [(a, b) for a in range(60) for b in rng.sample(range(60), 8) if a != b]
+    tail = [(0, 100), (100, 101), (101, 102), (102, 101), (200, 5)]
+    frame = spark.createDataFrame(dense + tail, "src long, dst long")
+    left, best, members = strong._gathered(frame)
+    heir = best.first()["id"]
+    assert {r["id"] for r in members.collect()} == set(range(60))
+    assert {tuple(r) for r in left.collect()} == {(heir, 100), *tail[1:4], (200, heir)}
+    assert found(spark, dense + tail) == brute(dense + tail)
