@@ -40,6 +40,25 @@ def test_pagerank_of_no_links_is_empty(spark):
     assert influence.pagerank(spark.createDataFrame([(1, 1), (None, 2)], "src bigint, dst bigint")).count() == 0
 
 
+def test_pagerank_rounds_leave_the_links_in_place(spark, monkeypatch):
+    plans, stored_by = [], influence.stored_by
+
+    def noted(df, name, by):
+        if name == "ranks":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored_by(df, name, by)
+
+    monkeypatch.setattr(influence, "stored_by", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert influence.pagerank(spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "src bigint, dst bigint")).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only what is passed on moves, once, to the vertex that gets it.
+    assert plans and all(p.count("Exchange hashpartitioning") == p.count("Exchange hashpartitioning(dst") == 1 for p in plans)
+
+
 def test_mutual_components_match_sql(spark):
     tables = scale_dir("sf0.001")
     assert_same(acc.mutual_link_components(spark, tables), duckdb_over(tables), acc.MUTUAL_LINK_COMPONENTS_SQL)
